@@ -46,11 +46,7 @@ def rule_entries(raw: DataFrame) -> DataFrame:
     """Rules of a known kind whose valence is given exactly for idioms; with word count."""
     kind, valence = F.col("kind"), F.col("valence")
     is_idiom = kind == "idiom"
-    valid = (
-        F.col("phrase").isNotNull()
-        & kind.isin(*RULE_KINDS)
-        & F.when(is_idiom, _valid_valence(valence)).otherwise(valence.isNull())
-    )
+    valid = F.col("phrase").isNotNull() & kind.isin(*RULE_KINDS) & (is_idiom == valence.isNotNull())
     return raw.where(valid).select(
         "phrase",
         "kind",
@@ -61,11 +57,7 @@ def rule_entries(raw: DataFrame) -> DataFrame:
 
 def rule_rejects(raw: DataFrame) -> DataFrame:
     kind, valence = F.col("kind"), F.col("valence")
-    valid = (
-        F.col("phrase").isNotNull()
-        & kind.isin(*RULE_KINDS)
-        & F.when(kind == "idiom", _valid_valence(valence)).otherwise(valence.isNull())
-    )
+    valid = F.col("phrase").isNotNull() & kind.isin(*RULE_KINDS) & ((kind == "idiom") == valence.isNotNull())
     return raw.where(~F.coalesce(valid, F.lit(False))).select("phrase", "kind", "valence")
 
 

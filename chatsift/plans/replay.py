@@ -35,7 +35,6 @@ from chatsift.sinks.preview import show_preview
 from chatsift.sinks.search_index import write_documents
 from chatsift.sinks.targets import Folder, KafkaTopic, SearchIndex
 
-BATCH_FOLDER = "batch_us"
 ACTION_ROW_COLUMNS = ["batch_start", *MESSAGE_KEY, "platform", "userId", "message", "groupId"]
 
 
@@ -70,25 +69,6 @@ class ReplayOutputs:
         return self.index or Folder(f"{self.root}/documents")
 
 
-def _by_batch(df: DataFrame) -> DataFrame:
-    """Clusters rows by batch so each batch folder gets one file."""
-    return df.withColumn(BATCH_FOLDER, F.unix_micros("batch_start")).repartition(BATCH_FOLDER)
-
-
-def _write_batched(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    batched = _by_batch(df)
-    if fmt == "text":
-        batched = batched.drop("batch_start")
-    (
-        batched
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_FOLDER)
-        .format(fmt)
-        .save(path)
-    )
-
-
 def run_replay(
     spark: SparkSession,
     records: DataFrame,
@@ -116,27 +96,20 @@ def run_replay(
     if preview:
         show_preview(decisions, MESSAGE_KEY)
     actions = ban_actions(flagged, MESSAGE_KEY, "batch_start").select(*ACTION_ROW_COLUMNS)
-    _write_batched(actions, outputs.action_rows)
-    actions = spark.read.parquet(outputs.action_rows).withColumn(
-        "batch_start", F.timestamp_micros(F.col(BATCH_FOLDER).cast("bigint"))
-    )
+    actions.write.mode("overwrite").parquet(outputs.action_rows)
+    actions = spark.read.parquet(outputs.action_rows)
     # One log line per flagged row, naming the user (one per action).
-    _write_batched(flag_log_lines(actions, keep=["batch_start"]), outputs.flag_log, "text")
+    flag_log_lines(actions).write.mode("overwrite").text(outputs.flag_log)
 
     action_target = outputs.action_target()
-    action_text = _by_batch(actions.select("batch_start", action_json_of_row().alias("value"))).drop(BATCH_FOLDER)
+    action_text = actions.select("batch_start", action_json_of_row().alias("value"))
     write_actions(action_text, action_target, "batch_start" if isinstance(action_target, Folder) else None)
 
     index_target = outputs.index_target()
     documents = scored.select("batch_start", scored_json_of_row().alias("document"))
-    if isinstance(index_target, Folder):
-        documents = _by_batch(documents).drop(BATCH_FOLDER)
     write_documents(documents, index_target, "batch_start" if isinstance(index_target, Folder) else None)
 
 
 def replay_actions(spark: SparkSession, outputs: ReplayOutputs) -> DataFrame:
     """The action rows a replay wrote, with each action's message key."""
-    df = spark.read.parquet(outputs.action_rows)
-    return df.withColumn("batch_start", F.timestamp_micros(F.col(BATCH_FOLDER).cast("bigint"))).select(
-        *ACTION_ROW_COLUMNS
-    )
+    return spark.read.parquet(outputs.action_rows).select(*ACTION_ROW_COLUMNS)

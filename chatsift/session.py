@@ -46,20 +46,19 @@ def build_session(
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and staged tables.
+    """The shared folder the cluster names for checkpoints and written tables.
 
-    Reads ``spark.checkpoint.dir`` (or the directory set on the context). The
-    library never invents a machine-local folder: a job that needs shared
-    scratch space and finds none fails with a clear message.
+    Reads ``spark.checkpoint.dir`` (or the directory set on the context); when
+    that is unset, the session's warehouse folder, where tables are written. The
+    library never invents a machine-local folder of its own.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a shared folder for checkpoints "
-            "and staged tables, or pass explicit paths"
-        )
+        root = spark.conf.get("spark.sql.warehouse.dir", None)
+    if not root:
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder, or pass explicit paths")
     return root.rstrip("/")
 
 

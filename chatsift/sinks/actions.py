@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatsift.sinks.folders import BATCH_FOLDER, write_lines_by_batch
 from chatsift.sinks.targets import Folder, KafkaTopic
 
-BATCH_FOLDER = "batch_us"
-
 
 def write_actions(actions_json: DataFrame, target: KafkaTopic | Folder, batch_col: str | None = None) -> None:
     """Writes action JSON text (column ``value``) to the action topic.
@@ -27,15 +26,7 @@ def write_actions(actions_json: DataFrame, target: KafkaTopic | Folder, batch_co
             writer = writer.option(k, v)
         writer.save()
         return
-    cols = [F.col("value")]
-    writer_df = actions_json
-    if batch_col:
-        writer_df = writer_df.withColumn(BATCH_FOLDER, F.unix_micros(F.col(batch_col)))
-        cols.append(F.col(BATCH_FOLDER))
-    writer = writer_df.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    if batch_col:
-        writer = writer.partitionBy(BATCH_FOLDER)
-    writer.text(target.path)
+    write_lines_by_batch(F.col("value"), actions_json, batch_col, target.path)
 
 
 def read_actions(spark: SparkSession, folder: Folder) -> DataFrame:

@@ -7,10 +7,9 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatsift.sinks.folders import BATCH_FOLDER, write_lines_by_batch
 from chatsift.sinks.targets import Folder, SearchIndex
 
-BATCH_FOLDER = "batch_us"
-
 
 def bulk_action_line(index: str) -> str:
     """The bulk-format action line that precedes each document."""
@@ -39,11 +38,7 @@ def write_documents(documents: DataFrame, target: SearchIndex | Folder, batch_co
         writer.save()
         return
     lines = F.concat(F.lit(bulk_action_line(target.name) + "\n"), F.col("document"))
-    df = documents.select(lines.alias("value"), *([F.unix_micros(F.col(batch_col)).alias(BATCH_FOLDER)] if batch_col else []))
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    if batch_col:
-        writer = writer.partitionBy(BATCH_FOLDER)
-    writer.text(target.path)
+    write_lines_by_batch(lines, documents, batch_col, target.path)
 
 
 def read_documents(spark: SparkSession, folder: Folder) -> DataFrame:
