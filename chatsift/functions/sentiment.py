@@ -22,6 +22,7 @@ rounded half up to three decimals and stored as FLOAT.
 
 from __future__ import annotations
 
+import json
 import logging
 import uuid
 from dataclasses import dataclass, field
@@ -76,14 +77,21 @@ class Lexicon:
 
     # -- token-level arrays -------------------------------------------------
 
-    def lexicon_values(self, lows: Column) -> Column:
-        """Lexicon valence of each lower-cased token, null when absent."""
+    def lexicon_values(self, lows_name: str) -> Column:
+        """Lexicon valence of each lower-cased token of the array column ``lows_name``,
+        null when absent.
+
+        Written as one SQL expression so the plan gets a hash-set membership test
+        (``IN`` over literals) and a map lookup only for hits, built in one call.
+        """
+        if not self.valences:
+            return F.expr(f"transform(`{lows_name}`, w -> CAST(NULL AS DOUBLE))")
         tokens = sorted(self.valences)
-        if not tokens:
-            return F.transform(lows, lambda w: F.lit(None).cast("double"))
-        table = F.create_map(*[x for t in tokens for x in (F.lit(t), F.lit(float(self.valences[t])))])
-        return F.transform(
-            lows, lambda w: F.when(w.isin(tokens), F.try_element_at(table, w)).otherwise(F.lit(None).cast("double"))
+        members = ", ".join(_sql_string(t) for t in tokens)
+        table = _sql_string(json.dumps({t: float(self.valences[t]) for t in tokens}, ensure_ascii=False))
+        return F.expr(
+            f"transform(`{lows_name}`, w -> CASE WHEN w IN ({members}) "
+            f"THEN try_element_at(from_json({table}, 'map<string,double>'), w) END)"
         )
 
     def degree_steps(self, lows: Column) -> Column:
@@ -100,6 +108,11 @@ class Lexicon:
         return F.transform(lows, lambda w: _member(w, self.negators) | (F.instr(w, "n't") > 0))
 
 
+def _sql_string(text: str) -> str:
+    """A Spark SQL string literal for ``text``."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _member(w: Column, words: frozenset[str]) -> Column:
     if not words:
         return F.lit(False)
@@ -136,7 +149,7 @@ def _token_columns(df: DataFrame, text: Column, lexicon: Lexicon, s: _Scratch) -
     df = df.withColumn(s("n"), F.size(toks))
     df = df.withColumn(s("lows"), F.transform(toks, lambda t: F.lower(t)))
     lows = F.col(s.prefix + "lows")
-    df = df.withColumn(s("lexv"), lexicon.lexicon_values(lows))
+    df = df.withColumn(s("lexv"), lexicon.lexicon_values(s.prefix + "lows"))
     df = df.withColumn(s("deg"), lexicon.degree_steps(lows))
     return df
 

@@ -14,7 +14,7 @@ from chatsift.functions.sentiment import Lexicon
 from chatsift.functions.timing import DEFAULT_BATCH_SECONDS, batch_start
 from chatsift.operators.batches import stamp_processing_time
 from chatsift.operators.decode import classify_records, explode_messages
-from chatsift.operators.scoring import score_messages
+from chatsift.operators.scoring import score_messages, spread_for_scoring
 from chatsift.schemas import MESSAGE_FIELDS, MESSAGE_KEY
 
 SCORED_COLUMNS = [*MESSAGE_KEY, "batch_start", *MESSAGE_FIELDS, "positivity", "negativity", "timestamp"]
@@ -35,7 +35,7 @@ def score_feed_messages(
 ) -> DataFrame:
     """The scored message table: key, batch, the four fields, both scores and the
     processing stamp of the batch."""
-    messages = decoded_messages(classified, seconds)
+    messages = spread_for_scoring(decoded_messages(classified, seconds))
     scored = score_messages(messages, lexicon, "message", method)
     return stamp_processing_time(scored, clock).select(*SCORED_COLUMNS)
 

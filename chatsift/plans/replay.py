@@ -31,6 +31,7 @@ from chatsift.operators.moderation import ban_actions, flag_log_lines, flag_nega
 from chatsift.plans.feed import score_feed_messages
 from chatsift.schemas import MESSAGE_KEY
 from chatsift.sinks.actions import write_actions
+from chatsift.sinks.folders import HOURLY
 from chatsift.sinks.preview import show_preview
 from chatsift.sinks.search_index import write_documents
 from chatsift.sinks.targets import Folder, KafkaTopic, SearchIndex
@@ -69,6 +70,10 @@ class ReplayOutputs:
         return self.index or Folder(f"{self.root}/documents")
 
 
+def _batch_col(target) -> str | None:
+    return "batch_start" if isinstance(target, Folder) else None
+
+
 def run_replay(
     spark: SparkSession,
     records: DataFrame,
@@ -76,8 +81,14 @@ def run_replay(
     outputs: ReplayOutputs,
     seconds: int = DEFAULT_BATCH_SECONDS,
     preview: bool = False,
+    folder_seconds: int | None = HOURLY,
 ) -> None:
-    """Runs the whole job over ``records`` (the archived topic records)."""
+    """Runs the whole job over ``records`` (the archived topic records).
+
+    Folder sinks get one sub-folder per ``folder_seconds`` of arrival batches
+    (hourly by default; None for one per batch); a rerun replaces the folders
+    of the time range it covers.
+    """
     classified = classify_records(dedupe_feed_records(records))
 
     # Quarantine: rejects never reach scoring or decisions.
@@ -103,11 +114,11 @@ def run_replay(
 
     action_target = outputs.action_target()
     action_text = actions.select("batch_start", action_json_of_row().alias("value"))
-    write_actions(action_text, action_target, "batch_start" if isinstance(action_target, Folder) else None)
+    write_actions(action_text, action_target, _batch_col(action_target), folder_seconds)
 
     index_target = outputs.index_target()
     documents = scored.select("batch_start", scored_json_of_row().alias("document"))
-    write_documents(documents, index_target, "batch_start" if isinstance(index_target, Folder) else None)
+    write_documents(documents, index_target, _batch_col(index_target), folder_seconds)
 
 
 def replay_actions(spark: SparkSession, outputs: ReplayOutputs) -> DataFrame:

@@ -9,7 +9,12 @@ from chatsift.sinks.folders import BATCH_FOLDER, write_lines_by_batch
 from chatsift.sinks.targets import Folder, KafkaTopic
 
 
-def write_actions(actions_json: DataFrame, target: KafkaTopic | Folder, batch_col: str | None = None) -> None:
+def write_actions(
+    actions_json: DataFrame,
+    target: KafkaTopic | Folder,
+    batch_col: str | None = None,
+    folder_seconds: int | None = None,
+) -> None:
     """Writes action JSON text (column ``value``) to the action topic.
 
     For a ``Folder``, rows are written as text lines in one sub-folder per batch
@@ -26,7 +31,7 @@ def write_actions(actions_json: DataFrame, target: KafkaTopic | Folder, batch_co
             writer = writer.option(k, v)
         writer.save()
         return
-    write_lines_by_batch(F.col("value"), actions_json, batch_col, target.path)
+    write_lines_by_batch(F.col("value"), actions_json, batch_col, target.path, folder_seconds)
 
 
 def read_actions(spark: SparkSession, folder: Folder) -> DataFrame:

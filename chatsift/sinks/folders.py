@@ -1,4 +1,4 @@
-"""Writing text lines into one sub-folder per batch."""
+"""Writing text lines into one sub-folder per time slice of batches."""
 
 from __future__ import annotations
 
@@ -7,20 +7,42 @@ from pyspark.sql import functions as F
 
 BATCH_FOLDER = "batch_us"
 
+# Folder granularity for bulk replays: one folder per hour of arrival batches.
+# A week of 15-second batches in one folder each would make 40,320 folders of a
+# few kilobytes.
+HOURLY = 3600
 
-def write_lines_by_batch(lines: Column, df: DataFrame, batch_col: str | None, path: str) -> None:
-    """Writes ``lines`` as text; with ``batch_col``, one sub-folder per batch.
 
-    Rows are clustered by batch first so each folder gets one file; the partition
+def folder_key(batch: Column, folder_seconds: int | None) -> Column:
+    """Start of the folder's time slice in epoch microseconds; the batch itself
+    when ``folder_seconds`` is None."""
+    micros = F.unix_micros(batch)
+    if not folder_seconds:
+        return micros
+    width = F.lit(int(folder_seconds) * 1_000_000)
+    return micros - F.pmod(micros, width)
+
+
+def write_lines_by_batch(
+    lines: Column,
+    df: DataFrame,
+    batch_col: str | None,
+    path: str,
+    folder_seconds: int | None = None,
+) -> None:
+    """Writes ``lines`` as text; with ``batch_col``, one sub-folder per batch, or per
+    time slice of ``folder_seconds`` when given. Rows
+    are clustered by folder first so each folder gets one file; the partition
     count is fixed (the session's shuffle partitions) so adaptive execution does
-    not merge small outputs into a single writing task. Only the batches being
-    written are replaced (dynamic partition overwrite).
+    not merge small outputs into a single writing task. Only the folders being
+    written are replaced (dynamic partition overwrite), so rerunning a time range
+    replaces exactly its slices.
     """
     if not batch_col:
         df.select(lines.alias("value")).write.mode("overwrite").text(path)
         return
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    out = df.select(lines.alias("value"), F.unix_micros(F.col(batch_col)).alias(BATCH_FOLDER))
+    out = df.select(lines.alias("value"), folder_key(F.col(batch_col), folder_seconds).alias(BATCH_FOLDER))
     (
         out.repartition(n, BATCH_FOLDER)
         .write.mode("overwrite")

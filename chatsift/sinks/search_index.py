@@ -16,7 +16,12 @@ def bulk_action_line(index: str) -> str:
     return json.dumps({"index": {"_index": index}}, separators=(",", ":"))
 
 
-def write_documents(documents: DataFrame, target: SearchIndex | Folder, batch_col: str | None = None) -> None:
+def write_documents(
+    documents: DataFrame,
+    target: SearchIndex | Folder,
+    batch_col: str | None = None,
+    folder_seconds: int | None = None,
+) -> None:
     """Writes document JSON text (column ``document``) to the index.
 
     The index is created if missing. For a ``Folder``, documents are written in
@@ -38,7 +43,7 @@ def write_documents(documents: DataFrame, target: SearchIndex | Folder, batch_co
         writer.save()
         return
     lines = F.concat(F.lit(bulk_action_line(target.name) + "\n"), F.col("document"))
-    write_lines_by_batch(lines, documents, batch_col, target.path)
+    write_lines_by_batch(lines, documents, batch_col, target.path, folder_seconds)
 
 
 def read_documents(spark: SparkSession, folder: Folder) -> DataFrame:
