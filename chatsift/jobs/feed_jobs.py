@@ -10,7 +10,7 @@ from chatsift.operators import decode
 from chatsift.operators import moderation as mod
 from chatsift.operators.batches import batch_activity
 from chatsift.operators.batches import stamp_processing_time as stamp_batch_time
-from chatsift.operators.scoring import score_messages, token_valences as token_valence_rows, tokenize_messages as token_rows
+from chatsift.operators.scoring import score_messages, spread_for_scoring, token_valences as token_valence_rows, tokenize_messages as token_rows
 from chatsift.plans.feed import decoded_messages, score_feed_messages
 from chatsift.schemas import MESSAGE_FIELDS, MESSAGE_KEY
 from chatsift.sinks.preview import preview_rows
@@ -77,7 +77,7 @@ def token_valences(spark: SparkSession, base: str) -> DataFrame:
 
 def _scored_basic(spark: SparkSession, base: str, lexicon: Lexicon | None = None) -> DataFrame:
     lexicon = lexicon or lexicon_for(spark, base)
-    return score_messages(_messages(spark, base), lexicon, "message", "basic")
+    return score_messages(spread_for_scoring(_messages(spark, base)), lexicon, "message", "basic")
 
 
 def score_sentiment_basic(spark: SparkSession, base: str) -> DataFrame:
@@ -86,7 +86,8 @@ def score_sentiment_basic(spark: SparkSession, base: str) -> DataFrame:
 
 def score_sentiment(spark: SparkSession, base: str) -> DataFrame:
     """Full rule-based scores of each message, with its text for inspection."""
-    scored = score_messages(_messages(spark, base), lexicon_for(spark, base), "message", "full")
+    messages = spread_for_scoring(_messages(spark, base))
+    scored = score_messages(messages, lexicon_for(spark, base), "message", "full")
     return scored.select(*MESSAGE_KEY, "message", "positivity", "negativity")
 
 
