@@ -84,3 +84,18 @@ def test_capitals_apply_only_with_mixed_case(spark):
     df = spark.createDataFrame([("GOOD day",), ("GOOD DAY",)], "message string")
     rows = {r.message: r.positivity for r in score_messages(df, LEXICON, "message", "full").collect()}
     assert rows["GOOD day"] > rows["GOOD DAY"]
+
+
+def test_full_method_matches_token_loop_on_stored_rows(spark, tiny, odd):
+    for base in (tiny, odd):
+        lexicon = lexicon_for(spark, base)
+        docs = spark.read.parquet(f"{base}/indexed_docs.parquet").select("doc_id", "message")
+        for r in score_messages(docs, lexicon, "message", "full").collect():
+            pos, neg = brute_force.full_scores(r.message, lexicon)
+            assert r.positivity == pytest.approx(pos, abs=1e-6), r.message
+            assert r.negativity == pytest.approx(neg, abs=1e-6), r.message
+
+
+def test_full_method_matches_token_loop_on_fixture_phrases():
+    for text, pos, neg in PHRASES:
+        assert brute_force.full_scores(text, LEXICON) == (pytest.approx(pos, abs=1e-6), pytest.approx(neg, abs=1e-6))
