@@ -126,13 +126,21 @@ def start_moderation_stream(
     seconds: int = DEFAULT_BATCH_SECONDS,
     handler: Callable[[DataFrame, int], None] | None = None,
     query_name: str | None = None,
+    dedupe_within: str | None = None,
 ) -> StreamingQuery:
     """Starts the moderation query on a Kafka-style record stream.
 
     ``available_now`` processes what is there and stops (for backfills and
-    tests); otherwise the query triggers every ``trigger_seconds``.
+    tests); otherwise the query triggers every ``trigger_seconds``. Repeats of a
+    record within one micro-batch always count once; with ``dedupe_within``
+    (e.g. ``"10 minutes"`` of broker time) a record delivered again in a later
+    micro-batch is dropped too, keeping only keys inside that window in state.
     """
     handle = handler or moderation_handler(lexicon, outputs, seconds)
+    if dedupe_within:
+        source = source.withWatermark("timestamp", dedupe_within).dropDuplicatesWithinWatermark(
+            ["partition", "offset"]
+        )
     writer = source.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)

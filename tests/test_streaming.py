@@ -59,3 +59,19 @@ def test_replay_rerun_replaces_its_outputs(spark, tiny, scratch_dir):
     run_replay(spark, feed, lexicon, outputs)
     twice = sorted(read_actions(spark, Folder(f"{scratch_dir}/replay/actions")).collect())
     assert once == twice
+
+
+def test_records_delivered_twice_count_once(spark, tiny, scratch_dir):
+    lexicon = lexicon_for(spark, tiny)
+    feed = read_feed(spark, tiny).dropDuplicates(["kafka_partition", "kafka_offset"])
+    src = f"{scratch_dir}/in"
+    feed.coalesce(1).write.mode("append").parquet(src)
+    feed.coalesce(1).write.mode("append").parquet(src)  # the same records again, in a second file
+    outputs = StreamOutputs(f"{scratch_dir}/stream")
+    source = file_message_stream(spark, src, max_files_per_trigger=1)
+    start_moderation_stream(
+        source, lexicon, outputs, f"{scratch_dir}/ckpt", available_now=True, dedupe_within="3650 days"
+    ).awaitTermination()
+    replay = ReplayOutputs(f"{scratch_dir}/replay")
+    run_replay(spark, feed, lexicon, replay)
+    assert sorted(stream_actions(spark, outputs).collect()) == sorted(replay_actions(spark, replay).collect())
