@@ -1,5 +1,8 @@
 """The streaming job against the replay of the same records."""
 
+import datetime as dt
+import os
+
 from pyspark.sql import functions as F
 
 from chatsift.jobs.lexicon_jobs import lexicon_for
@@ -10,6 +13,7 @@ from chatsift.sinks.targets import Folder
 from chatsift.sources.stream import file_message_stream
 from chatsift.sources.tables import read_feed
 from chatsift.streaming.moderation import StreamOutputs, start_moderation_stream, stream_actions
+from tests.lexicon_fixture import LEXICON
 
 
 def _stage(feed, dest, cond):
@@ -75,3 +79,21 @@ def test_records_delivered_twice_count_once(spark, tiny, scratch_dir):
     replay = ReplayOutputs(f"{scratch_dir}/replay")
     run_replay(spark, feed, lexicon, replay)
     assert sorted(stream_actions(spark, outputs).collect()) == sorted(replay_actions(spark, replay).collect())
+
+
+def test_batch_without_messages_writes_nothing(spark, scratch_dir):
+    ts = dt.datetime(2026, 6, 1, 0, 0, 1)
+    # Made-up records: blank payloads and one malformed payload, no message.
+    rows = [(0, 1, None, "", ts), (0, 2, None, "  ", ts), (0, 3, None, "[]", ts), (0, 4, "k", '{"userId":"1","mess', ts)]
+    src = f"{scratch_dir}/in"
+    spark.createDataFrame(
+        rows, "kafka_partition int, kafka_offset bigint, record_key string, payload string, broker_ts timestamp"
+    ).coalesce(1).write.parquet(src)
+    outputs = StreamOutputs(f"{scratch_dir}/stream")
+    source = file_message_stream(spark, src)
+    start_moderation_stream(source, LEXICON, outputs, f"{scratch_dir}/ckpt", available_now=True).awaitTermination()
+    assert not os.path.exists(f"{scratch_dir}/stream/actions")
+    assert not os.path.exists(f"{scratch_dir}/stream/documents")
+    assert not os.path.exists(f"{scratch_dir}/stream/action_rows")
+    rejected = spark.read.parquet(f"{scratch_dir}/stream/rejected").collect()
+    assert [r.rejected_payload for r in rejected] == ['{"userId":"1","mess']
