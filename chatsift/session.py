@@ -7,6 +7,8 @@ and resources, and the settings below are the ones the jobs rely on.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -48,17 +50,18 @@ def build_session(
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and written tables.
 
-    Reads ``spark.checkpoint.dir`` (or the directory set on the context); when
-    that is unset, the session's warehouse folder, where tables are written. The
-    library never invents a machine-local folder of its own.
+    Reads ``spark.checkpoint.dir`` (or the folder set on the context). Where it is
+    unset, a session that runs on this machine alone gets a new temporary folder; on a
+    cluster that is an error, since other machines could not see such a folder.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir", None)
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder, or pass explicit paths")
+        if not re.fullmatch(r"local(\[[^]]*\])?", context.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        root = tempfile.mkdtemp(prefix="chatsift-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
