@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import functools
+from codecs import charmap_decode
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,39 +16,74 @@ from chatsift.llm.shared import slices, written
 
 SCALE = 1 << 16
 MOST_QUEUES = 1000
-MOST_KNOWN_WORDS = 1_000_000
+# Byte-level tokenizers write each byte as a letter: visible Latin-1 ones as themselves, the rest from U+0100 on.
+VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_NAMES = "".join(chr(b) if b in VISIBLE else chr(256 + sum(x not in VISIBLE for x in range(b))) for b in range(256))
+MOST_KNOWN_WORDS = 500_000
+
+
+# Bytes that end a word, and those on either side of a cut between a word and its full stop or comma.
+SPACES, LETTERS, STOPS = np.zeros(256, dtype=bool), np.zeros(256, dtype=bool), np.zeros(256, dtype=bool)
+SPACES[[10, 32]] = LETTERS[65:91] = LETTERS[97:123] = STOPS[[44, 46]] = True
+
+
+def cut_words(texts: list[str | None]) -> tuple[pa.Array, np.ndarray]:
+    """Pieces between spaces and line ends, a last full stop or comma apart, and their number in each text."""
+    coded = [(t or "").encode() for t in texts]
+    data = np.frombuffer(b" ".join([b"", *coded, b""]), dtype=np.uint8)
+    space = SPACES[data]
+    begins = space[:-1] & ~space[1:]
+    begins[np.flatnonzero(LETTERS[data[:-2]] & STOPS[data[1:-1]] & space[2:])] = True
+    starts = np.flatnonzero(begins) + 1
+    inside = ~space
+    offsets = np.concatenate([[0], np.cumsum(inside)])[np.append(starts, len(data))]
+    words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data[inside]))
+    first = np.cumsum([1, *(len(t) + 1 for t in coded)])
+    return words, np.diff(np.searchsorted(starts, first))
 
 
 class WordTokens:
-    """Token ids of whole texts, for tokenizers in which no token spans white space.
+    """Token ids of whole texts, for tokenizers that ignore letter case, white space and what stands around a word.
 
-    Each distinct word between spaces is encoded once and remembered, up to a bound.
+    Each distinct word is encoded once and remembered, up to a bound.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        self.forget()
+
+    def forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.ids, self.ends = np.empty(0, dtype="<u4"), np.zeros(1, dtype=np.int64)
+
+    def learn(self, words: list[str]) -> None:
+        """Words of Latin letters go straight to the model, which is much faster; the others take all steps."""
+        tokenize = self.tokenizer.model.tokenize
+        plain, others = [], []
+        for w in words:
+            (plain if w.isalpha() and (w.isascii() or max(w) < "\u0250" and "\u0130" not in w) else others).append(w)
+        found = [[t.id for t in tokenize(charmap_decode(w.lower().encode(), "strict", BYTE_NAMES)[0])] for w in plain]
+        found += [e.ids for e in self.tokenizer.encode_batch_fast(others, add_special_tokens=False)]
+        self.known.update(zip(plain + others, range(len(self.known), len(self.known) + len(words))))
+        self.ids = np.concatenate([self.ids, np.fromiter((i for ids in found for i in ids), dtype="<u4")])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(ids) for ids in found], dtype=np.int64)])
+
+    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and how many each text has."""
-        texts = pc.replace_substring(pc.fill_null(texts, "").cast(pa.large_string()), "\n", " ")
-        words = pc.split_pattern(texts, " ")
-        per_text = np.asarray(pc.list_value_length(words), dtype=np.int64)
-        coded = pc.list_flatten(words).dictionary_encode()
-        distinct, places = coded.dictionary.to_pylist(), np.asarray(coded.indices)
+        words, per_text = cut_words(texts)
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         new = [w for w in distinct if w not in self.known]
         if len(self.known) + len(new) > MOST_KNOWN_WORDS:
-            self.known, new = {}, distinct
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
-        parts = [self.known[w] for w in distinct]
-        ids = np.frombuffer(b"".join(parts), dtype="<u4")
-        sizes = np.array([len(p) // 4 for p in parts], dtype=np.int64)
-        lengths = sizes[places]
-        first = (np.cumsum(sizes) - sizes)[places]
-        out = np.repeat(first - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
-        ends = np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], np.cumsum(per_text)])]
-        return ids[out], np.diff(ends)
+            self.forget()
+            new = distinct
+        if new:
+            self.learn(new)
+        word = np.array([self.known[w] for w in distinct], dtype=np.int64)[np.asarray(coded.indices)]
+        lengths = self.ends[word + 1] - self.ends[word]
+        total = np.concatenate([[0], np.cumsum(lengths)])
+        ids = self.ids[np.repeat(self.ends[word] - total[:-1], lengths) + np.arange(total[-1])]
+        return ids, np.diff(total[np.concatenate([[0], np.cumsum(per_text)])])
 
 
 @functools.cache
@@ -63,7 +98,7 @@ def tokenised(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     def encode(batches):
         tokens, task, queued = word_tokens(tokenizer), TaskContext.get().partitionId(), {}
         for batch in slices(batches, "text", 4 << 20):
-            ids, counts = tokens.encode(batch.column("text"))
+            ids, counts = tokens.encode(batch.column("text").to_pylist())
             ends = np.cumsum(counts)
             whole = np.insert(ids, ends, end_id).astype("<u4").tobytes()
             counts, cuts = counts + 1, np.concatenate([[0], ends + np.arange(1, len(ends) + 1)]) * 4
@@ -152,7 +187,7 @@ def pack_documents(
     all queues end together) in quanta of ``quantum`` tokens. A queue that ends leaves its
     share to the others. Only the last sequence can be short.
 
-    ``tokenizer`` is a tokenizer file whose tokens never span white space. Returns one row per piece: doc_id,
+    ``tokenizer`` is a tokenizer file that ignores letter case and white space. Returns one row per piece: doc_id,
     start, length, ids (little-endian unsigned 32-bit), doc_tokens, sequence_id,
     offset, source. A null or empty text is its end token alone; a null source is a
     queue like any other; repeated rows are packed each; other columns are ignored; an

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 
 import numpy as np
-import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,7 +34,7 @@ def slices(batches, column: str, most_bytes: int):
     """Arrow batches cut so that the texts of each hold about ``most_bytes`` (one long text may hold more)."""
     for batch in batches:
         texts = batch.column(column)
-        sizes = np.asarray(pa.compute.fill_null(pa.compute.binary_length(texts), 0), dtype=np.int64)
+        sizes = np.asarray(pc.fill_null(pc.binary_length(texts), 0), dtype=np.int64)
         part = (np.cumsum(sizes) - sizes) // most_bytes
         edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(sizes)]
         for start, end in zip(edges, edges[1:]):
