@@ -9,7 +9,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-LEAF = 64
+LEAF = 256
+MOST_CHILDREN = 32
 LONG_MAX = 2**63 - 1
 
 
@@ -32,7 +33,7 @@ def cover_tree(vectors: np.ndarray, rows: np.ndarray | None = None) -> Node:
     if len(rows) <= LEAF or node.radius == 0:
         return node
     nearest, owner, own = distance, np.zeros(len(rows), dtype=int), 0
-    while nearest.max() > node.radius / 2 and own < LEAF:
+    while nearest.max() > node.radius / 2 and own < MOST_CHILDREN - 1:
         own += 1
         other = np.linalg.norm(vectors[rows] - vectors[rows[nearest.argmax()]], axis=1)
         closer = other < nearest
@@ -53,27 +54,38 @@ def best_matches(
     best = np.full((len(queries), k), -np.inf)
     ids = np.full((len(queries), k), LONG_MAX, dtype=np.int64)
 
-    def bound(a: Node, b: Node) -> float:
-        most = float(a.centre @ b.centre) + a.radius * np.linalg.norm(b.centre) + b.radius * np.linalg.norm(a.centre) + a.radius * b.radius
-        return most + 1e-9 * abs(most) + 1e-6
-
-    def visit(a: Node, b: Node, most: float) -> None:
-        if most < best[a.rows, -1].min():
+    def merge(a: Node, b: Node) -> None:
+        products = queries[a.rows] @ data[b.rows].T
+        products[query_ids[a.rows][:, None] == data_ids[b.rows][None, :]] = -np.inf
+        row, column = np.nonzero((products >= best[a.rows, -1:]) & (products > -np.inf))
+        if not len(row):
             return
+        changed, group = np.unique(row, return_inverse=True)
+        changed = a.rows[changed]
+        group = np.concatenate([np.repeat(np.arange(len(changed)), k), group])
+        score = np.concatenate([best[changed].ravel(), products[row, column]])
+        name = np.concatenate([ids[changed].ravel(), data_ids[b.rows[column]]])
+        order = np.lexsort((name, -score, group))
+        sizes = np.bincount(group)
+        first = (np.cumsum(sizes) - sizes)[:, None] + np.arange(k)  # every query has k entries at least
+        best[changed], ids[changed] = score[order[first]], name[order[first]]
+
+    def visit(a: Node, b: Node) -> None:
         if not a.children and not b.children:
-            products = queries[a.rows] @ data[b.rows].T
-            products[query_ids[a.rows][:, None] == data_ids[b.rows][None, :]] = -np.inf
-            joined = np.concatenate([best[a.rows], products], axis=1)
-            names = np.concatenate([ids[a.rows], np.broadcast_to(data_ids[b.rows], products.shape)], axis=1)
-            order = np.lexsort((names, -joined), axis=1)[:, :k]
-            best[a.rows], ids[a.rows] = np.take_along_axis(joined, order, 1), np.take_along_axis(names, order, 1)
+            merge(a, b)
             return
-        split_a = a.children and (not b.children or a.radius > b.radius)
-        pairs = [(x, b) for x in a.children] if split_a else [(a, y) for y in b.children]
-        for most, _, x, y in sorted(((bound(x, y), n, x, y) for n, (x, y) in enumerate(pairs)), key=lambda p: (-p[0], p[1])):
-            visit(x, y, most)
-
-    visit(cover_tree(queries), cover_tree(data), np.inf)
+        left, right = a.children or [a], b.children or [b]
+        centres, others = np.stack([x.centre for x in left]), np.stack([y.centre for y in right])
+        radius, reach = np.array([x.radius for x in left])[:, None], np.array([y.radius for y in right])[None, :]
+        norms, lengths = np.linalg.norm(centres, axis=1)[:, None], np.linalg.norm(others, axis=1)[None, :]
+        most = centres @ others.T + radius * lengths + reach * norms + radius * reach
+        most += 1e-9 * (norms + radius) * (lengths + reach) + 1e-6  # for rounding
+        for pair in np.argsort(-most, axis=None):
+            x, y = divmod(int(pair), len(right))
+            if most[x, y] >= best[left[x].rows, -1].min():
+                visit(left[x], right[y])
+
+    visit(cover_tree(queries), cover_tree(data))
     row, place = np.nonzero(np.isfinite(best))
     return row, ids[row, place], best[row, place]
 
