@@ -102,8 +102,8 @@ def smoothed(ratios: np.ndarray, sigma: float = 1.0) -> np.ndarray:
 def main_text(html: str | None) -> str:
     """The text of a page's content regions, a blank line between blocks; empty if there is none.
 
-    A line's ratio is its characters for each tag since the line before it. The
-    smoothed ratios give each section of the page the mean over its characters, and
+    A line's ratio is its characters for each tag since the line before it. The ratios,
+    smoothed among the lines of one section, give each section of the page the mean over its characters, and
     two-means clustering of those splits content from the rest. A section is kept or
     left as a whole, so that short lines of an article stay. What the page marks as standing beside its text
     (menus, headers and footers, adverts, notices, forms, comments) is never content.
@@ -116,8 +116,10 @@ def main_text(html: str | None) -> str:
     if not lines:
         return ""
     sizes = np.array([len(line.text) for line in lines], dtype=float)
-    ratios = smoothed(sizes / np.array([max(1, line.tags) for line in lines]))
+    ratios = sizes / np.array([max(1, line.tags) for line in lines])
     names, section = np.unique([line.section for line in lines], return_inverse=True)
+    for k in range(len(names)):
+        ratios[section == k] = smoothed(ratios[section == k])
     density = np.bincount(section, ratios * sizes) / np.bincount(section, sizes)
     low, high = density.min(), density.max()
     for _ in range(20):

@@ -12,7 +12,8 @@ from chatsift.sources.tables import read_table, table_path
 
 SHARDS = 8
 GOOD_SCORE = 0.3
-FOLD = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5))
+# Labels of these documents are never learned from; they measure the classifier.
+HELD_OUT = "crc32(cast(doc_id as string)) % 5 = 0"
 URL_POLICY = [
     ("allow", "com", "/"),
     ("block", "example.com", "/en/"),
@@ -49,9 +50,9 @@ def find_benchmark_passages(spark: SparkSession, base: str) -> DataFrame:
 def score_text_quality(spark: SparkSession, base: str) -> DataFrame:
     """How good is each document's text? Learned without the fifth of labels held out for measuring."""
     docs, labels = read_table(spark, base, "documents"), read_table(spark, base, "labels")
-    model = quality.learn_quality(docs, labels.where(FOLD != 0))
+    model = quality.learn_quality(docs, labels.where(f"not ({HELD_OUT})"))
     return quality.score_quality(docs.select("doc_id", "text"), model).select(
-        "doc_id", (FOLD == 0).alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
+        "doc_id", F.expr(HELD_OUT).alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
 
 
 def scan_licences(spark: SparkSession, base: str) -> DataFrame:

@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatsift.llm import decontamination, packing, quality, simhash
-from chatsift.llm.jobs import FOLD, GOOD_SCORE
+from chatsift.llm.jobs import GOOD_SCORE, HELD_OUT
 from chatsift.llm.shared import written
 from chatsift.sources.tables import read_table
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    model = quality.learn_quality(docs, read_table(spark, base, "labels").where(FOLD != 0))
+    model = quality.learn_quality(docs, read_table(spark, base, "labels").where(f"not ({HELD_OUT})"))
     return quality.score_quality(docs, model).where(F.col("score") >= GOOD_SCORE).select(*docs.columns)
 
 
