@@ -27,14 +27,16 @@ def _parser() -> argparse.ArgumentParser:
     s = sub.add_parser("stream", help="run the moderation job on the live topic")
     s.add_argument("--tables", required=True, help="folder holding sentiment_lexicon and lexicon_rules")
     s.add_argument("--servers", required=True)
-    s.add_argument("--topic", default="telegram-message")
+    s.add_argument("--topic", default="chat-messages")
     s.add_argument("--starting-offsets", default="latest")
-    s.add_argument("--actions-topic", default="telegram-action")
+    s.add_argument("--actions-topic", default="chat-actions")
     s.add_argument("--index-nodes", help="search nodes; without it documents go to --out/documents")
-    s.add_argument("--index", default="positive")
+    s.add_argument("--index", default="chat")
     s.add_argument("--checkpoint", required=True)
-    s.add_argument("--out", required=True, help="folder for the quarantine and the action ledger")
+    s.add_argument("--out", required=True, help="folder for the quarantine, the decisions and the log")
     s.add_argument("--trigger-seconds", type=int, default=DEFAULT_BATCH_SECONDS)
+    s.add_argument("--settle", default="15 seconds", help="how much later than its window's end a record may arrive")
+    s.add_argument("--preview", action="store_true", help="print 20-row previews of scores and decisions")
     return p
 
 
@@ -49,7 +51,8 @@ def main(argv: list[str] | None = None) -> None:
     source = kafka_message_stream(spark, args.servers, args.topic, args.starting_offsets)
     index = SearchIndex(args.index_nodes, args.index) if args.index_nodes else Folder(f"{args.out}/documents", args.index)
     outputs = StreamOutputs(args.out, actions=KafkaTopic(args.servers, args.actions_topic), index=index)
-    query = start_moderation_stream(source, lexicon, outputs, args.checkpoint, trigger_seconds=args.trigger_seconds)
+    query = start_moderation_stream(source, lexicon, outputs, args.checkpoint, trigger_seconds=args.trigger_seconds,
+                                    settle=args.settle, preview=args.preview)
     query.awaitTermination()
 
 

@@ -27,12 +27,12 @@ REJECTED = "rejected"
 DECODED = "decoded"
 
 # JSON white space: space, tab, line feed, carriage return.
-_BLANK_TEXT = r"^[ \t\n\r]*$"
+_BLANK_TEXT = r"\A[ \t\n\r]*\z"
 
 
 def parse_payload(payload: Column) -> Column:
     """``array<struct<platform,userId,message,groupId>>``; null when not decodable."""
-    return F.from_json(payload, PAYLOAD)
+    return F.from_json(payload, PAYLOAD, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
 
 
 def payload_state(payload: Column, parsed: Column) -> Column:

@@ -56,10 +56,6 @@ QUESTION_MANY = 0.96
 LEAST_EXCEPTIONS = ("at", "very")
 KIND_OF_HEADS = ("kind", "sort")
 
-# Default bound on the number of lexicon entries embedded in a plan.
-MAX_LEXICON_ENTRIES = 200_000
-MAX_RULES = 10_000
-
 
 @dataclass(frozen=True)
 class Lexicon:

@@ -8,19 +8,20 @@ dropped. Other white space (no-break, zero-width, ideographic) does not split.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Space, tab, line feed, carriage return, vertical tab and form feed.
 ASCII_WHITE_SPACE = r"[ \t\n\r\x0B\f]+"
 
-# Runs of ASCII punctuation at the start or the very end of a piece. ``\p{Punct}``
-# is the ASCII set !"#$%&'()*+,-./:;<=>?@[\]^_`{|}~ ; ``\z`` is the absolute end.
-EDGE_PUNCTUATION = r"^\p{Punct}+|\p{Punct}+\z"
+# All ASCII punctuation.
+PUNCTUATION = string.punctuation
 
 
 def _strip_edges(piece: Column) -> Column:
-    stripped = F.regexp_replace(piece, EDGE_PUNCTUATION, "")
+    stripped = F.btrim(piece, F.lit(PUNCTUATION))
     return F.when(F.length(stripped) >= 2, stripped).otherwise(piece)
 
 

@@ -50,8 +50,7 @@ def conform_messages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def infer_payload_schema(spark: SparkSession, base: str) -> DataFrame:
-    _, table = decode.infer_payload_schema(spark, _records(spark, base))
-    return table
+    return decode.infer_payload_schema(read_feed(spark, base))
 
 
 def assign_batches(spark: SparkSession, base: str) -> DataFrame:
@@ -100,8 +99,14 @@ def feed_user_sentiment(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sink_preview(spark: SparkSession, base: str) -> DataFrame:
-    scored = _scored_basic(spark, base).select(*MESSAGE_KEY, *MESSAGE_FIELDS, "positivity", "negativity")
-    return preview_rows(scored, MESSAGE_KEY)
+    first = preview_rows(_messages(spark, base), MESSAGE_KEY)
+    scored = score_messages(first, lexicon_for(spark, base), "message", "basic")
+    return scored.select(*MESSAGE_KEY, *MESSAGE_FIELDS, "positivity", "negativity")
+
+
+def repeat_offenders(spark: SparkSession, base: str) -> DataFrame:
+    """Which users are banned in batch after batch?"""
+    return mod.repeat_offenders(scored_messages(spark, base))
 
 
 def feed_ban_actions(spark: SparkSession, base: str) -> DataFrame:

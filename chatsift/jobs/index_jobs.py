@@ -43,6 +43,11 @@ def flag_negative_users(spark: SparkSession, base: str) -> DataFrame:
     return mod.flag_negative_users(mod.message_user_sentiment(_docs(spark, base), SCOPE, IDS))
 
 
+def flag_log(spark: SparkSession, base: str) -> DataFrame:
+    """The log line of each flagged decision row."""
+    return flag_negative_users(spark, base).select("doc_id", SCOPE, mod.flag_log_line().alias("log_line"))
+
+
 def flagged_users(spark: SparkSession, base: str) -> DataFrame:
     return mod.flagged_users(_docs(spark, base), SCOPE)
 
@@ -75,7 +80,5 @@ def dedupe_documents(spark: SparkSession, base: str) -> DataFrame:
 
 
 def action_records(spark: SparkSession, base: str) -> DataFrame:
-    """Action records as the topic receives them: batch, no key, JSON value."""
-    return encode_action_json(spark, base).select(
-        SCOPE, F.lit(None).cast("string").alias("key"), F.col("json").alias("value")
-    )
+    """Action records as the topic receives them: batch and JSON value, with the document each came from."""
+    return encode_action_json(spark, base).select("doc_id", SCOPE, F.col("json").alias("value"))

@@ -5,16 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chatsift.functions.sentiment import Lexicon
-from chatsift.operators.lexicon import build_lexicon, lexicon_entries, rule_entries
+from chatsift.operators.lexicon import build_lexicon, lexicon_entries, lexicon_rejects, report_rejects, rule_entries, rule_rejects
 from chatsift.sources.tables import read_lexicon_table, read_rules_table
 
 
 def load_lexicon(spark: SparkSession, base: str) -> DataFrame:
-    return lexicon_entries(read_lexicon_table(spark, base))
+    raw = read_lexicon_table(spark, base)
+    report_rejects(lexicon_rejects(raw), "lexicon")
+    return lexicon_entries(raw)
 
 
 def load_lexicon_rules(spark: SparkSession, base: str) -> DataFrame:
-    return rule_entries(read_rules_table(spark, base))
+    raw = read_rules_table(spark, base)
+    report_rejects(rule_rejects(raw), "lexicon rule")
+    return rule_entries(raw)
 
 
 def lexicon_for(spark: SparkSession, base: str) -> Lexicon:

@@ -3,19 +3,13 @@ decoding, quarantine of malformed payloads, and the fixed message shape."""
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from chatsift.functions.payload import BLANK, DECODED, REJECTED, parse_payload, payload_state
 from chatsift.schemas import MESSAGE_FIELDS, RECORD_KEY
-
-log = logging.getLogger(__name__)
-
-# Repeated record keys are broadcast to the scan when there are at most this many.
-MAX_BROADCAST_REPEATS = 2_000_000
+from chatsift.session import written
 
 
 def extract_payload(records: DataFrame) -> DataFrame:
@@ -23,40 +17,21 @@ def extract_payload(records: DataFrame) -> DataFrame:
     return records.select(F.col("payload").cast("string").alias("value"))
 
 
-def repeated_record_keys(records: DataFrame) -> DataFrame:
-    """Keys stored more than once by the at-least-once archive.
-
-    Reads only the two key columns and aggregates partially before the shuffle,
-    so the cost is a few bytes per record.
-    """
-    return (
-        records.groupBy(*RECORD_KEY)
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .where(F.col("copies") > 1)
-        .select(*RECORD_KEY)
-    )
-
-
-def dedupe_feed_records(records: DataFrame, max_broadcast: int = MAX_BROADCAST_REPEATS) -> DataFrame:
+def dedupe_feed_records(records: DataFrame) -> DataFrame:
     """One row per (kafka_partition, kafka_offset); copies of a record are identical.
 
-    Archive repeats are rare, so the full records are not shuffled: the repeated
-    keys are found from the key columns alone and, when their number is within
-    ``max_broadcast``, broadcast to the scan. Only the repeated records then go
-    through a shuffle to keep one copy. Beyond the bound, a plain shuffle
-    de-duplication is used. Producer retries (same payload, new offset) are kept.
+    Repeats are rare, so payloads are not shuffled: a first pass over the key columns
+    finds the repeated keys and the place of one copy of each, and the second pass drops the
+    other copies. Records that do not come from files have no place and are
+    de-duplicated by a shuffle. Producer retries (same payload, new offset) are kept.
     """
-    repeated = repeated_record_keys(records)
-    n = repeated.limit(max_broadcast + 1).count()
-    if n == 0:
-        return records
-    if n > max_broadcast:
-        log.info("%s+ repeated record keys; de-duplicating with a shuffle", max_broadcast)
+    try:
+        placed = records.withColumn("_place", F.struct("_metadata.file_path", "_metadata.row_index"))
+    except AnalysisException:
         return records.dropDuplicates(RECORD_KEY)
-    marked = records.join(F.broadcast(repeated.withColumn("_repeated", F.lit(True))), RECORD_KEY, "left")
-    once = marked.where(F.col("_repeated").isNull()).drop("_repeated")
-    copies = marked.where(F.col("_repeated")).drop("_repeated").dropDuplicates(RECORD_KEY)
-    return once.unionByName(copies)
+    copies = placed.groupBy(*RECORD_KEY).agg(F.count("*").alias("_copies"), F.min("_place").alias("_kept"))
+    repeated = written(records.sparkSession, copies.where("_copies > 1").drop("_copies"), "repeats")
+    return placed.join(repeated, RECORD_KEY, "left").where("_kept is null or _kept = _place").select(*records.columns)
 
 
 def classify_records(records: DataFrame) -> DataFrame:
@@ -105,32 +80,15 @@ def conform_messages(messages: DataFrame, keep: list[str] | None = None) -> Data
     return messages.select(*lead, *keep, *[F.col(f).cast("string").alias(f) for f in MESSAGE_FIELDS])
 
 
-def infer_payload_schema(spark: SparkSession, records: DataFrame) -> tuple[StructType, DataFrame]:
+def infer_payload_schema(records: DataFrame) -> DataFrame:
     """Infers the message schema from the payloads themselves (a full pass).
 
-    Returns the inferred schema and one row per inferred top-level field with
-    its type. Inference over the data is what a declared schema avoids: one
+    Returns one row per top-level field of the messages with the type that fits all
+    its values (VARIANT if none does). Inference over the data is what a declared schema avoids: one
     record's shape can change the type of a field for the whole batch.
     """
-    texts = records.where(F.col("payload").isNotNull()).select(F.col("payload").alias("value"))
-    inferred = spark.read.json(texts.rdd.map(lambda row: row.value))
-    fields = [(f.name, f.dataType.simpleString(), bool(f.nullable)) for f in inferred.schema.fields]
-    table = spark.createDataFrame(fields, "field string, data_type string, nullable boolean")
-    return inferred.schema, table
-
-
-__all__ = [
-    "BLANK",
-    "DECODED",
-    "REJECTED",
-    "classify_records",
-    "conform_messages",
-    "decode_json_messages",
-    "dedupe_feed_records",
-    "explode_messages",
-    "extract_payload",
-    "infer_payload_schema",
-    "reject_malformed_payloads",
-    "rejected_payloads",
-    "repeated_record_keys",
-]
+    value = F.try_parse_json("payload")
+    whole = records.select(value.alias("v")).where("schema_of_variant(v) like 'OBJECT%' or schema_of_variant(v) like 'ARRAY<OBJECT%'")
+    items = whole.select(F.explode(F.coalesce(F.try_variant_get("v", "$", "array<variant>"), F.array("v"))).alias("m"))
+    fields = items.select(F.explode(F.try_variant_get("m", "$", "map<string,variant>")).alias("field", "value"))
+    return fields.groupBy("field").agg(F.schema_of_variant_agg("value").alias("data_type")).withColumn("nullable", F.lit(True))

@@ -1,8 +1,8 @@
 """Loading and validating the sentiment word lists.
 
 The lexicon and the modifier rules are small dimension tables of fixed size.
-Invalid entries are reported and left out. The validated lists are collected
-once per run, behind an explicit size bound, and embedded in scoring plans.
+Invalid entries are reported by name and left out. The validated lists are collected
+once per run and embedded in scoring plans.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatsift.functions.sentiment import MAX_LEXICON_ENTRIES, MAX_RULES, Lexicon
+from chatsift.functions.sentiment import Lexicon
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +33,7 @@ def lexicon_entries(raw: DataFrame) -> DataFrame:
 
 def lexicon_rejects(raw: DataFrame) -> DataFrame:
     """Entries left out of the lexicon, with the reason."""
-    return raw.where(~(F.col("token").isNotNull() & _valid_valence(F.col("valence")))).select(
+    return raw.where(~F.coalesce(F.col("token").isNotNull() & _valid_valence(F.col("valence")), F.lit(False))).select(
         "token",
         "valence",
         F.when(F.col("token").isNull(), F.lit("missing token")).otherwise(F.lit("valence not in [-4, 4]")).alias(
@@ -62,32 +62,22 @@ def rule_rejects(raw: DataFrame) -> DataFrame:
 
 
 def report_rejects(rejects: DataFrame, what: str) -> int:
-    """Logs how many entries were left out; returns that number."""
-    n = rejects.count()
-    if n:
-        log.warning("%d %s entries left out as invalid", n, what)
-    return n
-
-
-def build_lexicon(
-    lexicon_raw: DataFrame,
-    rules_raw: DataFrame,
-    max_entries: int = MAX_LEXICON_ENTRIES,
-    max_rules: int = MAX_RULES,
-) -> Lexicon:
+    """Logs each entry that was left out; returns their number."""
+    rows = rejects.collect()
+    for row in rows:
+        log.warning("%s entry left out as invalid: %s", what, row.asDict())
+    return len(rows)
+
+
+def build_lexicon(lexicon_raw: DataFrame, rules_raw: DataFrame) -> Lexicon:
     """Validates both tables and returns the word lists shared by all scoring of a run.
 
-    Fails when either table is larger than its bound: the lists are embedded in
-    every scoring plan and must stay small.
+    The tables are hand-kept word lists that do not grow with the chat.
     """
     report_rejects(lexicon_rejects(lexicon_raw), "lexicon")
     report_rejects(rule_rejects(rules_raw), "lexicon rule")
-    entries = lexicon_entries(lexicon_raw).limit(max_entries + 1).collect()
-    if len(entries) > max_entries:
-        raise ValueError(f"lexicon has more than {max_entries} entries")
-    rules = rule_entries(rules_raw).limit(max_rules + 1).collect()
-    if len(rules) > max_rules:
-        raise ValueError(f"lexicon rules have more than {max_rules} entries")
+    entries = lexicon_entries(lexicon_raw).collect()
+    rules = rule_entries(rules_raw).collect()
     one_word = {r.phrase: r.kind for r in rules if r.n_words == 1}
     return Lexicon(
         valences={r.token: float(r.valence) for r in entries},

@@ -107,13 +107,14 @@ def flag_negative_users(decisions: DataFrame) -> DataFrame:
     return decisions.where(negative_on_balance())
 
 
+def flag_log_line() -> Column:
+    """The operator's log line for a flagged row, naming the user. Monitoring reads this text."""
+    return F.concat(F.lit("User "), F.col("userId"), F.lit(": La negativita' supera la positivita'"))
+
+
 def flag_log_lines(flagged: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One log line per flagged decision row, naming the user."""
-    return flagged.select(
-        *keep,
-        F.concat(F.lit("User "), F.coalesce(F.col("userId"), F.lit("null")), F.lit(": negativity exceeds positivity"))
-        .alias("value")
-    )
+    """One log line per flagged decision row."""
+    return flagged.select(*keep, flag_log_line().alias("value"))
 
 
 def ban_actions(flagged: DataFrame, ids: Sequence[str] = ("doc_id",), scope: str | Sequence[str] = "batch_ts") -> DataFrame:
@@ -149,6 +150,26 @@ def flagged_users(scored: DataFrame, scope: str | Sequence[str] = "batch_ts", ke
     )
 
 
+def repeat_offenders(scored: DataFrame, scope: str = "batch_start") -> DataFrame:
+    """Users banned in at least two batches, and how widely.
+
+    Everything follows from one row per (batch, user), so a hot user costs no more
+    than their batches.
+    """
+    per_batch = (
+        scored.where(_known(["userId"])).groupBy(scope, "userId").agg(
+            F.avg(F.col("negativity").cast("double")).alias("avg_negativity"),
+            F.avg(F.col("positivity").cast("double")).alias("avg_positivity"),
+            F.count("*").alias("n"), F.collect_set("groupId").alias("groups"))
+    )
+    banned = lambda value: F.when(negative_on_balance(), value)
+    users = per_batch.groupBy("userId").agg(
+        F.count(banned(F.lit(1))).alias("n_batches"), F.count("*").alias("n_active"), F.sum(banned(F.col("n"))).alias("n_actions"),
+        F.size(F.array_distinct(F.flatten(F.collect_set(banned(F.col("groups")))))).cast("bigint").alias("n_groups"),
+        F.min(banned(F.col(scope))).alias("first_ban"), F.max(banned(F.col(scope))).alias("last_ban"))
+    return users.where("n_batches >= 2")
+
+
 def feed_user_sentiment(scored: DataFrame, scope: str = "batch_start") -> DataFrame:
     """Per arrival batch and user: both means and the message count."""
     return user_means(scored, scope, "userId").select(

@@ -43,18 +43,13 @@ def score_messages(messages: DataFrame, lexicon: Lexicon, text: str = "message",
     raise ValueError(f"unknown scoring method {method!r}")
 
 
-def spread_for_scoring(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin spreads inputs stored in few large splits before CPU-heavy scoring.
+def spread_for_scoring(df: DataFrame) -> DataFrame:
+    """Deals rows evenly over the session's shuffle partitions before CPU-heavy scoring.
 
-    A table written as one row group is read by one task; scoring is per row, so
-    spreading it first lets every core work. Inputs that already have enough
-    partitions are left alone (no shuffle).
+    Scoring a text costs far more than moving it, and stored tables can arrive in a few
+    large row groups or with long texts side by side.
     """
-    spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def score_texts(

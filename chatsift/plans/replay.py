@@ -12,8 +12,8 @@ Stages, each one Spark job:
    keeps each action's message key, and one log line per flagged row;
 4. every scored message goes to the search index as a JSON document.
 
-Actions are written before documents. Folder outputs keep one sub-folder per
-batch and a rerun replaces the batches it writes.
+Actions are written before documents. A rerun over some batches replaces what
+earlier runs left of them, and nothing else (see ``sinks.runs``).
 """
 
 from __future__ import annotations
@@ -25,53 +25,35 @@ from pyspark.sql import functions as F
 
 from chatsift.functions.encode import action_json_of_row, scored_json_of_row
 from chatsift.functions.sentiment import Lexicon
-from chatsift.functions.timing import DEFAULT_BATCH_SECONDS
+from chatsift.functions.timing import DEFAULT_BATCH_SECONDS, batch_start
 from chatsift.operators.decode import classify_records, dedupe_feed_records, rejected_payloads
 from chatsift.operators.moderation import ban_actions, flag_log_lines, flag_negative_users, message_user_sentiment
-from chatsift.plans.feed import score_feed_messages
+from chatsift.plans.feed import SCORED_COLUMNS, score_feed_messages
 from chatsift.schemas import MESSAGE_KEY
 from chatsift.sinks.actions import write_actions
-from chatsift.sinks.folders import HOURLY
+from chatsift.sinks.folders import read_lines
 from chatsift.sinks.preview import show_preview
+from chatsift.sinks.runs import Run, in_force, read_output
 from chatsift.sinks.search_index import write_documents
 from chatsift.sinks.targets import Folder, KafkaTopic, SearchIndex
 
+KEY_SCHEMA = "batch_start timestamp, kafka_partition int, kafka_offset bigint, item int"
+ROUTING_SCHEMA = "platform string, userId string, message string, groupId string"
+ACTION_SCHEMA = f"{KEY_SCHEMA}, {ROUTING_SCHEMA}"
+SCORED_SCHEMA = f"{KEY_SCHEMA}, {ROUTING_SCHEMA}, positivity float, negativity float, timestamp timestamp"
+REJECTED_SCHEMA = (
+    "batch_start timestamp, kafka_partition int, kafka_offset bigint, record_key string, broker_ts timestamp, rejected_payload string"
+)
 ACTION_ROW_COLUMNS = ["batch_start", *MESSAGE_KEY, "platform", "userId", "message", "groupId"]
 
 
 @dataclass(frozen=True)
 class ReplayOutputs:
-    """Where one replay writes. ``root`` holds the tables; sinks default to folders in it."""
+    """Where replays write. ``root`` holds the tables; sinks default to folders in it."""
 
     root: str
-    actions: KafkaTopic | Folder | None = None
-    index: SearchIndex | Folder | None = None
-
-    @property
-    def scored(self) -> str:
-        return f"{self.root}/scored"
-
-    @property
-    def rejected(self) -> str:
-        return f"{self.root}/rejected"
-
-    @property
-    def action_rows(self) -> str:
-        return f"{self.root}/action_rows"
-
-    @property
-    def flag_log(self) -> str:
-        return f"{self.root}/flag_log"
-
-    def action_target(self) -> KafkaTopic | Folder:
-        return self.actions or Folder(f"{self.root}/actions")
-
-    def index_target(self) -> SearchIndex | Folder:
-        return self.index or Folder(f"{self.root}/documents")
-
-
-def _batch_col(target) -> str | None:
-    return "batch_start" if isinstance(target, Folder) else None
+    actions: KafkaTopic | None = None
+    index: SearchIndex | None = None
 
 
 def run_replay(
@@ -81,46 +63,59 @@ def run_replay(
     outputs: ReplayOutputs,
     seconds: int = DEFAULT_BATCH_SECONDS,
     preview: bool = False,
-    folder_seconds: int | None = HOURLY,
 ) -> None:
     """Runs the whole job over ``records`` (the archived topic records).
 
-    Folder sinks get one sub-folder per ``folder_seconds`` of arrival batches
-    (hourly by default; None for one per batch); a rerun replaces the folders
-    of the time range it covers.
+    The run covers every batch in which a record arrived; of those, give it all records.
     """
+    run = Run(outputs.root)
+    arrival = batch_start(F.col("broker_ts"), seconds).alias("batch_start")
     classified = classify_records(dedupe_feed_records(records))
 
     # Quarantine: rejects never reach scoring or decisions.
-    rejects = rejected_payloads(classified)
-    rejects.write.mode("overwrite").parquet(outputs.rejected)
+    rejected_payloads(classified).select(arrival, "*").write.parquet(run.folder("rejected"))
 
     # Score each message once; everything below reads the written table.
-    scored = score_feed_messages(classified, lexicon, seconds)
-    scored.write.mode("overwrite").parquet(outputs.scored)
-    scored = spark.read.parquet(outputs.scored)
+    score_feed_messages(classified, lexicon, seconds).write.parquet(run.folder("scored"))
+    scored = spark.read.schema(SCORED_SCHEMA).parquet(run.folder("scored"))
     if preview:
         show_preview(scored, MESSAGE_KEY)
 
     decisions = message_user_sentiment(scored, "batch_start", MESSAGE_KEY)
-    flagged = flag_negative_users(decisions)
     if preview:
         show_preview(decisions, MESSAGE_KEY)
-    actions = ban_actions(flagged, MESSAGE_KEY, "batch_start").select(*ACTION_ROW_COLUMNS)
-    actions.write.mode("overwrite").parquet(outputs.action_rows)
-    actions = spark.read.parquet(outputs.action_rows)
-    # One log line per flagged row, naming the user (one per action).
-    flag_log_lines(actions).write.mode("overwrite").text(outputs.flag_log)
-
-    action_target = outputs.action_target()
-    action_text = actions.select("batch_start", action_json_of_row().alias("value"))
-    write_actions(action_text, action_target, _batch_col(action_target), folder_seconds)
+    flagged = ban_actions(flag_negative_users(decisions), MESSAGE_KEY, "batch_start")
+    flagged.select(*ACTION_ROW_COLUMNS).write.parquet(run.folder("action_rows"))
+    actions = spark.read.schema(ACTION_SCHEMA).parquet(run.folder("action_rows"))
+    flag_log_lines(actions, ["batch_start"]).write.parquet(run.folder("flag_log"))
 
-    index_target = outputs.index_target()
-    documents = scored.select("batch_start", scored_json_of_row().alias("document"))
-    write_documents(documents, index_target, _batch_col(index_target), folder_seconds)
+    action_text = actions.select("batch_start", *MESSAGE_KEY, action_json_of_row().alias("value"))
+    write_actions(action_text, outputs.actions or Folder(run.folder("actions")), "batch_start")
+    documents = scored.select("batch_start", *MESSAGE_KEY, scored_json_of_row().alias("document"))
+    write_documents(documents, outputs.index or Folder(run.folder("documents")), "batch_start")
+    run.finish(records.select(arrival))
 
 
 def replay_actions(spark: SparkSession, outputs: ReplayOutputs) -> DataFrame:
-    """The action rows a replay wrote, with each action's message key."""
-    return spark.read.parquet(outputs.action_rows).select(*ACTION_ROW_COLUMNS)
+    """The action rows in force, with each action's message key."""
+    return read_output(spark, outputs.root, "action_rows", ACTION_SCHEMA).select(*ACTION_ROW_COLUMNS)
+
+
+def replay_scored(spark: SparkSession, outputs: ReplayOutputs) -> DataFrame:
+    """The scored messages in force, one for each indexed document."""
+    return read_output(spark, outputs.root, "scored", SCORED_SCHEMA).select(*SCORED_COLUMNS)
+
+
+def replay_rejected(spark: SparkSession, outputs: ReplayOutputs) -> DataFrame:
+    """The quarantined records in force."""
+    return read_output(spark, outputs.root, "rejected", REJECTED_SCHEMA)
+
+
+def replay_log(spark: SparkSession, outputs: ReplayOutputs) -> DataFrame:
+    """The log lines in force, one for each flagged row."""
+    return read_output(spark, outputs.root, "flag_log", "batch_start timestamp, value string")
+
+
+def replay_lines(spark: SparkSession, outputs: ReplayOutputs, sink: str) -> DataFrame:
+    """Lines in force of a folder sink (``actions`` or ``documents``), with their batch."""
+    return in_force(spark, outputs.root, read_lines(spark, f"{outputs.root}/{sink}"))

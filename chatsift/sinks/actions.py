@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatsift.sinks.folders import BATCH_FOLDER, write_lines_by_batch
+from chatsift.sinks.folders import read_lines, write_lines_by_batch
 from chatsift.sinks.targets import Folder, KafkaTopic
 
 
@@ -13,7 +13,6 @@ def write_actions(
     actions_json: DataFrame,
     target: KafkaTopic | Folder,
     batch_col: str | None = None,
-    folder_seconds: int | None = None,
 ) -> None:
     """Writes action JSON text (column ``value``) to the action topic.
 
@@ -31,14 +30,13 @@ def write_actions(
             writer = writer.option(k, v)
         writer.save()
         return
-    write_lines_by_batch(F.col("value"), actions_json, batch_col, target.path, folder_seconds)
+    write_lines_by_batch(F.col("value"), actions_json, batch_col, target.path)
 
 
 def read_actions(spark: SparkSession, folder: Folder) -> DataFrame:
     """What the action folder holds: batch, null key, and the JSON value."""
-    df = spark.read.text(folder.path)
-    return df.select(
-        F.timestamp_micros(F.col(BATCH_FOLDER).cast("bigint")).alias("batch_ts"),
+    return read_lines(spark, folder.path).select(
+        F.col("batch_start").alias("batch_ts"),
         F.lit(None).cast("string").alias("key"),
         F.col("value"),
     )

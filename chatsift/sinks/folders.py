@@ -1,52 +1,42 @@
-"""Writing text lines into one sub-folder per time slice of batches."""
+"""Writing text lines into one sub-folder per batch."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_FOLDER = "batch_us"
-
-# Folder granularity for bulk replays: one folder per hour of arrival batches.
-# A week of 15-second batches in one folder each would make 40,320 folders of a
-# few kilobytes.
-HOURLY = 3600
-
-
-def folder_key(batch: Column, folder_seconds: int | None) -> Column:
-    """Start of the folder's time slice in epoch microseconds; the batch itself
-    when ``folder_seconds`` is None."""
-    micros = F.unix_micros(batch)
-    if not folder_seconds:
-        return micros
-    width = F.lit(int(folder_seconds) * 1_000_000)
-    return micros - F.pmod(micros, width)
+ROWS_PER_FILE = 1_000_000
 
 
 def write_lines_by_batch(
-    lines: Column,
-    df: DataFrame,
-    batch_col: str | None,
-    path: str,
-    folder_seconds: int | None = None,
+    lines: Column, df: DataFrame, batch_col: str | None, path: str, rows_per_file: int = ROWS_PER_FILE
 ) -> None:
-    """Writes ``lines`` as text; with ``batch_col``, one sub-folder per batch, or per
-    time slice of ``folder_seconds`` when given. Rows
-    are clustered by folder first so each folder gets one file; the partition
-    count is fixed (the session's shuffle partitions) so adaptive execution does
-    not merge small outputs into a single writing task. Only the folders being
-    written are replaced (dynamic partition overwrite), so rerunning a time range
-    replaces exactly its slices.
+    """Writes ``lines`` as text; with ``batch_col``, into one sub-folder per batch.
+
+    A batch is one file, or one for about every ``rows_per_file`` rows of it, so that no
+    task writes a big batch alone; its rows are dealt by a hash of all columns of
+    ``df``. The number of tasks is the session's, as adaptive execution would leave many small
+    batches to one. Only the batches being written are replaced.
     """
     if not batch_col:
         df.select(lines.alias("value")).write.mode("overwrite").text(path)
         return
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    out = df.select(lines.alias("value"), folder_key(F.col(batch_col), folder_seconds).alias(BATCH_FOLDER))
+    files = df.groupBy(F.col(batch_col).alias("_batch")).agg(F.ceil(F.count("*") / rows_per_file).alias("_files"))
+    out = df.join(files, F.col(batch_col).eqNullSafe(F.col("_batch"))).select(
+        lines.alias("value"), F.unix_micros(batch_col).alias(BATCH_FOLDER), F.pmod(F.xxhash64(*df.columns), "_files").alias("_file"))
     (
-        out.repartition(n, BATCH_FOLDER)
+        out.repartition(n, BATCH_FOLDER, "_file").drop("_file")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BATCH_FOLDER)
         .text(path)
     )
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """All lines below ``path`` with their batch and run, each null if no folder names one; no rows from an empty folder."""
+    part = lambda name, value: F.nullif(F.regexp_extract("_metadata.file_path", f"/{name}=({value})/", 1), F.lit(""))
+    return spark.read.option("recursiveFileLookup", "true").text(path).select(
+        "value", F.timestamp_micros(part(BATCH_FOLDER, r"-?\d+").cast("bigint")).alias("batch_start"), part("run", "[^/]+").alias("run"))

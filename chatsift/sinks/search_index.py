@@ -7,7 +7,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatsift.sinks.folders import BATCH_FOLDER, write_lines_by_batch
+from chatsift.sinks.folders import read_lines, write_lines_by_batch
 from chatsift.sinks.targets import Folder, SearchIndex
 
 
@@ -20,7 +20,6 @@ def write_documents(
     documents: DataFrame,
     target: SearchIndex | Folder,
     batch_col: str | None = None,
-    folder_seconds: int | None = None,
 ) -> None:
     """Writes document JSON text (column ``document``) to the index.
 
@@ -43,14 +42,10 @@ def write_documents(
         writer.save()
         return
     lines = F.concat(F.lit(bulk_action_line(target.name) + "\n"), F.col("document"))
-    write_lines_by_batch(lines, documents, batch_col, target.path, folder_seconds)
+    write_lines_by_batch(lines, documents, batch_col, target.path)
 
 
 def read_documents(spark: SparkSession, folder: Folder) -> DataFrame:
     """What the index folder holds: batch and document JSON, action lines removed."""
-    df = spark.read.text(folder.path)
-    docs = df.where(~F.col("value").startswith('{"index":'))
-    return docs.select(
-        F.timestamp_micros(F.col(BATCH_FOLDER).cast("bigint")).alias("batch_start"),
-        F.col("value").alias("document"),
-    )
+    lines = read_lines(spark, folder.path)
+    return lines.where(~F.col("value").startswith('{"index":')).select("batch_start", F.col("value").alias("document"))

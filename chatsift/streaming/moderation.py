@@ -1,17 +1,14 @@
 """The moderation job as a Structured Streaming query.
 
-Every trigger (15 seconds by default) the micro-batch of raw records is
-decoded, scored, decided per arrival batch and written out inside
-``foreachBatch``; no state is carried between micro-batches. Offsets and
-finished micro-batches are kept in the checkpoint, so a restart resumes where
-the last finished micro-batch ended, never at the latest offset.
+Records are held back until their 15-second arrival window has closed; then the whole
+window is decoded, scored, decided and written out inside ``foreachBatch``. So
+decisions never depend on where micro-batches end or on when the job was stopped. Held
+records, offsets and finished micro-batches are kept in the checkpoint, and a
+restart resumes there, never at the latest offset.
 
 Folder outputs hold one sub-folder per micro-batch id (``epoch=N``), replaced
 when that micro-batch is redone after a failure, so each micro-batch's output
 appears exactly once. Network sinks are at-least-once.
-
-Decisions group by the arrival batch computed from the broker time, so stream
-and replay agree whenever a micro-batch holds whole arrival batches.
 """
 
 from __future__ import annotations
@@ -29,21 +26,26 @@ from chatsift.functions.encode import action_json_of_row, scored_json_of_row
 from chatsift.functions.sentiment import Lexicon
 from chatsift.functions.timing import DEFAULT_BATCH_SECONDS
 from chatsift.operators.decode import classify_records, rejected_payloads
-from chatsift.operators.moderation import moderate
+from chatsift.operators.moderation import ban_actions, flag_log_line, message_user_sentiment, negative_on_balance
 from chatsift.plans.feed import SCORED_COLUMNS, score_feed_messages
-from chatsift.schemas import MESSAGE_KEY, RECORD_KEY
+from chatsift.plans.replay import ACTION_ROW_COLUMNS, KEY_SCHEMA, SCORED_SCHEMA
+from chatsift.schemas import MESSAGE_KEY
 from chatsift.sinks.actions import write_actions
 from chatsift.sinks.preview import show_preview
+from chatsift.sinks.runs import read_or_empty
 from chatsift.sinks.search_index import write_documents
 from chatsift.sinks.targets import Folder, KafkaTopic, SearchIndex
-from chatsift.sources.stream import as_feed_records
+from chatsift.sources.stream import KAFKA_COLUMNS, as_feed_records
 
-ACTION_ROW_COLUMNS = ["batch_start", *MESSAGE_KEY, "platform", "userId", "message", "groupId"]
+DECISION_COLUMNS = [*MESSAGE_KEY, "batch_start", "userId", "avg_negativity", "avg_positivity", "platform", "groupId", "log_line"]
+DECISION_SCHEMA = (
+    f"{KEY_SCHEMA}, userId string, avg_negativity double, avg_positivity double, platform string, groupId string, log_line string"
+)
 
 
 @dataclass(frozen=True)
 class StreamOutputs:
-    """Where the stream writes. ``root`` holds the quarantine and the action ledger."""
+    """Where the stream writes. ``root`` holds the quarantine, the decision rows and the log."""
 
     root: str
     actions: KafkaTopic | Folder | None = None
@@ -68,50 +70,56 @@ def _per_epoch(target, epoch_id: int):
     return target
 
 
+def closed_windows(source: DataFrame, seconds: int = DEFAULT_BATCH_SECONDS, settle: str = "15 seconds") -> DataFrame:
+    """The records of each arrival window, all together once the window has closed.
+
+    A window closes when a record arrives that is ``settle`` later than its end; that must cover how
+    far topic partitions run apart, since records of a closed window are dropped. Records that
+    are delivered twice share their arrival time and count once. Only open windows are kept as state.
+    """
+    window = F.window("timestamp", f"{int(seconds)} seconds")
+    held = source.withWatermark("timestamp", settle).groupBy(window, "partition", "offset")
+    return held.agg(*[F.first(c).alias(c) for c in ("key", "value")], F.min("timestamp").alias("timestamp")).select(*KAFKA_COLUMNS)
+
+
 def moderation_handler(
     lexicon: Lexicon,
     outputs: StreamOutputs,
     seconds: int = DEFAULT_BATCH_SECONDS,
     preview: bool = False,
 ) -> Callable[[DataFrame, int], None]:
-    """The ``foreachBatch`` function: one micro-batch of topic records, written out."""
+    """The ``foreachBatch`` function: the topic records of whole windows, written out."""
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         # One processing stamp per micro-batch, used by every output.
-        stamp = dt.datetime.now(dt.timezone.utc)
-        records = as_feed_records(batch).dropDuplicates(RECORD_KEY)
-        classified = classify_records(records).persist(StorageLevel.MEMORY_AND_DISK)
+        stamp = F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp")
+        classified = classify_records(as_feed_records(batch)).persist(StorageLevel.MEMORY_AND_DISK)
+        scored = score_feed_messages(classified, lexicon, seconds, stamp).persist(StorageLevel.MEMORY_AND_DISK)
+        decisions = message_user_sentiment(scored, "batch_start", MESSAGE_KEY).withColumn(
+            "log_line", F.when(negative_on_balance(), flag_log_line())).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             rejects = rejected_payloads(classified)
             if not rejects.isEmpty():
                 rejects.write.mode("overwrite").parquet(outputs.epoch_folder("rejected", epoch_id))
-            scored = (
-                score_feed_messages(classified, lexicon, seconds, F.lit(stamp).cast("timestamp"))
-                .persist(StorageLevel.MEMORY_AND_DISK)
-            )
-            try:
-                if scored.isEmpty():
-                    return  # a micro-batch without messages writes nothing
-                if preview:
-                    show_preview(scored, MESSAGE_KEY)
-                actions = moderate(scored, "batch_start", MESSAGE_KEY).select(*ACTION_ROW_COLUMNS)
-                actions = actions.persist(StorageLevel.MEMORY_AND_DISK)
-                try:
-                    actions.write.mode("overwrite").parquet(outputs.epoch_folder("action_rows", epoch_id))
-                    if outputs.write_actions:
-                        target = _per_epoch(outputs.action_target(), epoch_id)
-                        write_actions(actions.select(action_json_of_row().alias("value")), target)
-                finally:
-                    actions.unpersist()
-                if outputs.keep_documents_table:
-                    scored.write.mode("overwrite").parquet(outputs.epoch_folder("scored", epoch_id))
-                if outputs.write_documents:
-                    target = _per_epoch(outputs.index_target(), epoch_id)
-                    write_documents(scored.select(scored_json_of_row().alias("document")), target)
-            finally:
-                scored.unpersist()
+            if scored.isEmpty():
+                return  # windows without messages write nothing
+            if preview:
+                show_preview(scored, MESSAGE_KEY)
+                show_preview(decisions, MESSAGE_KEY)
+            decisions.select(*DECISION_COLUMNS).write.mode("overwrite").parquet(outputs.epoch_folder("decisions", epoch_id))
+            flagged = decisions.where("log_line is not null")
+            flagged.select(F.col("log_line").alias("value")).write.mode("overwrite").text(outputs.epoch_folder("flag_log", epoch_id))
+            if outputs.write_actions:
+                actions = ban_actions(flagged, MESSAGE_KEY, "batch_start").select(action_json_of_row().alias("value"))
+                write_actions(actions, _per_epoch(outputs.action_target(), epoch_id))
+            if outputs.keep_documents_table:
+                scored.write.mode("overwrite").parquet(outputs.epoch_folder("scored", epoch_id))
+            if outputs.write_documents:
+                documents = scored.select(scored_json_of_row().alias("document"))
+                write_documents(documents, _per_epoch(outputs.index_target(), epoch_id))
         finally:
-            classified.unpersist()
+            for table in (decisions, scored, classified):
+                table.unpersist()
 
     return handle
 
@@ -126,22 +134,18 @@ def start_moderation_stream(
     seconds: int = DEFAULT_BATCH_SECONDS,
     handler: Callable[[DataFrame, int], None] | None = None,
     query_name: str | None = None,
-    dedupe_within: str | None = None,
+    settle: str = "15 seconds",
+    preview: bool = False,
 ) -> StreamingQuery:
     """Starts the moderation query on a Kafka-style record stream.
 
     ``available_now`` processes what is there and stops (for backfills and
-    tests); otherwise the query triggers every ``trigger_seconds``. Repeats of a
-    record within one micro-batch always count once; with ``dedupe_within``
-    (e.g. ``"10 minutes"`` of broker time) a record delivered again in a later
-    micro-batch is dropped too, keeping only keys inside that window in state.
+    tests), holding back windows that later records may still join; otherwise the query triggers every ``trigger_seconds``.
+    ``settle`` is how late a record may arrive (see ``closed_windows``).
     """
-    handle = handler or moderation_handler(lexicon, outputs, seconds)
-    if dedupe_within:
-        source = source.withWatermark("timestamp", dedupe_within).dropDuplicatesWithinWatermark(
-            ["partition", "offset"]
-        )
-    writer = source.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    handle = handler or moderation_handler(lexicon, outputs, seconds, preview)
+    windows = closed_windows(source, seconds, settle)
+    writer = windows.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
     if available_now:
@@ -151,11 +155,17 @@ def start_moderation_stream(
     return writer.start()
 
 
+def stream_decisions(spark: SparkSession, outputs: StreamOutputs) -> DataFrame:
+    """All decision rows the stream has written; flagged ones have a log line."""
+    return read_or_empty(spark, f"{outputs.root}/decisions", DECISION_SCHEMA).select(*DECISION_COLUMNS)
+
+
 def stream_actions(spark: SparkSession, outputs: StreamOutputs) -> DataFrame:
-    """All action rows the stream has written, with each action's message key."""
-    return spark.read.parquet(f"{outputs.root}/action_rows").select(*ACTION_ROW_COLUMNS)
+    """All actions the stream has decided on, with each action's message key."""
+    flagged = stream_decisions(spark, outputs).where("log_line is not null")
+    return ban_actions(flagged, MESSAGE_KEY, "batch_start").select(*ACTION_ROW_COLUMNS)
 
 
 def stream_scored(spark: SparkSession, outputs: StreamOutputs) -> DataFrame:
     """All scored messages the stream has indexed (needs ``keep_documents_table``)."""
-    return spark.read.parquet(f"{outputs.root}/scored").select(*SCORED_COLUMNS)
+    return read_or_empty(spark, f"{outputs.root}/scored", SCORED_SCHEMA).select(*SCORED_COLUMNS)

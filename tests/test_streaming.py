@@ -1,90 +1,155 @@
-"""The streaming job against the replay of the same records."""
+"""The live job and the replay: whole windows, reruns, and what the sinks hold."""
 
 import datetime as dt
+import json
 import os
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.utils import StreamingQueryException
 
+from chatsift.functions.sentiment import Lexicon
 from chatsift.jobs.lexicon_jobs import lexicon_for
-from chatsift.plans.replay import ReplayOutputs, replay_actions, run_replay
-from chatsift.sinks.actions import read_actions
-from chatsift.sinks.search_index import read_documents
+from chatsift.plans.replay import (
+    ReplayOutputs, replay_actions, replay_lines, replay_log, replay_rejected, replay_scored, run_replay,
+)
+from chatsift.sinks.actions import read_actions, write_actions
+from chatsift.sinks.folders import read_lines, write_lines_by_batch
+from chatsift.sinks.search_index import read_documents, write_documents
 from chatsift.sinks.targets import Folder
 from chatsift.sources.stream import file_message_stream
 from chatsift.sources.tables import read_feed
-from chatsift.streaming.moderation import StreamOutputs, start_moderation_stream, stream_actions
+from chatsift.streaming.moderation import (
+    StreamOutputs, moderation_handler, start_moderation_stream, stream_actions, stream_decisions, stream_scored,
+)
 from tests.lexicon_fixture import LEXICON
 
 
-def _stage(feed, dest, cond):
-    """Writes records as files holding whole hours of arrivals."""
-    hour = F.date_trunc("hour", F.col("broker_ts"))
-    feed.where(cond).repartition(3, hour).write.mode("append").parquet(dest)
+FEED = "kafka_partition int, kafka_offset bigint, record_key string, payload string, broker_ts timestamp"
+START = dt.datetime(2026, 6, 1)
+GOOD, BAD = "great love happy", "this is bad"
 
 
-def _run(spark, src, lexicon, outputs, checkpoint):
+def message(offset, seconds, text, user="1", partition=0):
+    """A made-up record that arrives so many seconds after the start."""
+    return (partition, offset, None, json.dumps({"platform": "web", "userId": user, "message": text, "groupId": "9"}), START + dt.timedelta(seconds=seconds))
+
+
+def blank(offset, seconds):
+    """A made-up record without a message, as later traffic that closes windows."""
+    return (9, offset, None, "", START + dt.timedelta(seconds=seconds))
+
+
+def arrive(spark, src, rows):
+    spark.createDataFrame(rows, FEED).coalesce(1).write.mode("append").parquet(src)
+
+
+def stream(spark, src, lexicon, outputs, checkpoint):
     source = file_message_stream(spark, src, max_files_per_trigger=1)
     start_moderation_stream(source, lexicon, outputs, checkpoint, available_now=True).awaitTermination()
 
 
-def test_stream_with_restart_equals_replay(spark, tiny, scratch_dir):
-    lexicon = lexicon_for(spark, tiny)
-    feed = read_feed(spark, tiny)
-    cut = feed.select(F.date_trunc("day", F.expr("percentile_approx(broker_ts, 0.5)")).alias("d")).first().d
+def replay(spark, rows, lexicon, outputs):
+    run_replay(spark, spark.createDataFrame(rows, FEED), lexicon, outputs)
+    return sorted(replay_actions(spark, outputs).collect())
+
+
+def test_a_window_is_decided_whole_across_a_stop(spark, scratch_dir):
+    rows = [message(1, 1, GOOD), message(2, 10, BAD), message(3, 20, BAD), message(3, 20, BAD), message(4, 31, BAD, "2")]
+    src, outputs = f"{scratch_dir}/in", StreamOutputs(f"{scratch_dir}/out", keep_documents_table=True)
+    arrive(spark, src, rows[:1])
+    stream(spark, src, LEXICON, outputs, f"{scratch_dir}/ckpt")
+    assert stream_actions(spark, outputs).count() == stream_scored(spark, outputs).count() == 0
+    arrive(spark, src, rows[1:3])  # the job was stopped amid the first window
+    arrive(spark, src, rows[2:])
+    arrive(spark, src, [blank(1, 3600)])
+    stream(spark, src, LEXICON, outputs, f"{scratch_dir}/ckpt")
+    replayed = ReplayOutputs(f"{scratch_dir}/replay")
+    expected = replay(spark, rows, LEXICON, replayed)
+    assert [r.kafka_offset for r in expected] == [3, 4]
+    assert sorted(stream_actions(spark, outputs).collect()) == expected
+    drop = lambda df: sorted(df.drop("timestamp").collect())
+    assert drop(stream_scored(spark, outputs)) == drop(replay_scored(spark, replayed))
+    decisions = {r.kafka_offset: r.log_line for r in stream_decisions(spark, outputs).collect()}
+    line = "User {}: La negativita' supera la positivita'"
+    assert decisions == {1: None, 2: None, 3: line.format(1), 4: line.format(2)}
+    assert sorted(r.value for r in spark.read.text(f"{outputs.root}/flag_log").collect()) == [line.format(1), line.format(2)]
+
+
+def test_documents_after_a_crash(spark, scratch_dir):
+    src, outputs = f"{scratch_dir}/in", StreamOutputs(f"{scratch_dir}/out")
+    arrive(spark, src, [message(1, 1, BAD), message(2, 2, GOOD, "2"), blank(1, 3600)])
+
+    def crash(batch, epoch):  # made-up failure after all of a micro-batch's outputs are written
+        moderation_handler(LEXICON, outputs)(batch, epoch)
+        if not batch.isEmpty():
+            raise RuntimeError("made-up crash")
 
-    src, ckpt = f"{scratch_dir}/in", f"{scratch_dir}/ckpt"
-    outputs = StreamOutputs(f"{scratch_dir}/stream")
-    _stage(feed, src, F.col("broker_ts") < F.lit(cut))
-    _run(spark, src, lexicon, outputs, ckpt)
-    first = stream_actions(spark, outputs).count()
-    _stage(feed, src, F.col("broker_ts") >= F.lit(cut))  # records keep arriving
-    _run(spark, src, lexicon, outputs, ckpt)  # restart on the same checkpoint
-
-    replay = ReplayOutputs(f"{scratch_dir}/replay")
-    run_replay(spark, feed, lexicon, replay)
-
-    streamed = sorted(stream_actions(spark, outputs).collect())
-    replayed = sorted(replay_actions(spark, replay).collect())
-    assert 0 < first < len(streamed)
-    assert streamed == replayed
-
-    # Each action sink holds one JSON line per action; the index one document per message.
-    assert read_actions(spark, Folder(f"{scratch_dir}/replay/actions")).count() == len(replayed)
-    docs = read_documents(spark, Folder(f"{scratch_dir}/replay/documents"))
-    assert docs.count() == spark.read.parquet(replay.scored).count()
-
-
-def test_replay_rerun_replaces_its_outputs(spark, tiny, scratch_dir):
-    lexicon = lexicon_for(spark, tiny)
-    feed = read_feed(spark, tiny)
-    outputs = ReplayOutputs(f"{scratch_dir}/replay")
-    run_replay(spark, feed, lexicon, outputs)
-    once = sorted(read_actions(spark, Folder(f"{scratch_dir}/replay/actions")).collect())
-    run_replay(spark, feed, lexicon, outputs)
-    twice = sorted(read_actions(spark, Folder(f"{scratch_dir}/replay/actions")).collect())
-    assert once == twice
+    source = file_message_stream(spark, src)
+    with pytest.raises(StreamingQueryException):
+        start_moderation_stream(source, LEXICON, outputs, f"{scratch_dir}/ckpt", available_now=True, handler=crash).awaitTermination()
+    stream(spark, src, LEXICON, outputs, f"{scratch_dir}/ckpt")
+    assert read_documents(spark, Folder(f"{outputs.root}/documents")).count() == 2
+    assert read_actions(spark, Folder(f"{outputs.root}/actions")).count() == 1
 
 
-def test_records_delivered_twice_count_once(spark, tiny, scratch_dir):
-    lexicon = lexicon_for(spark, tiny)
-    feed = read_feed(spark, tiny).dropDuplicates(["kafka_partition", "kafka_offset"])
-    src = f"{scratch_dir}/in"
-    feed.coalesce(1).write.mode("append").parquet(src)
-    feed.coalesce(1).write.mode("append").parquet(src)  # the same records again, in a second file
-    outputs = StreamOutputs(f"{scratch_dir}/stream")
-    source = file_message_stream(spark, src, max_files_per_trigger=1)
-    start_moderation_stream(
-        source, lexicon, outputs, f"{scratch_dir}/ckpt", available_now=True, dedupe_within="3650 days"
-    ).awaitTermination()
-    replay = ReplayOutputs(f"{scratch_dir}/replay")
-    run_replay(spark, feed, lexicon, replay)
-    assert sorted(stream_actions(spark, outputs).collect()) == sorted(replay_actions(spark, replay).collect())
+def test_preview_shows_scores_and_decisions(spark, scratch_dir, capsys):
+    src, outputs = f"{scratch_dir}/in", StreamOutputs(f"{scratch_dir}/out")
+    arrive(spark, src, [message(1, 1, BAD), blank(1, 3600)])
+    source = file_message_stream(spark, src)
+    start_moderation_stream(source, LEXICON, outputs, f"{scratch_dir}/ckpt", available_now=True, preview=True).awaitTermination()
+    shown = capsys.readouterr().out
+    assert "positivity" in shown and "avg_negativity" in shown
+
+
+def test_rerun_of_one_batch_leaves_the_others(spark, tiny, scratch_dir):
+    lexicon, feed, outputs = lexicon_for(spark, tiny), read_feed(spark, tiny), ReplayOutputs(f"{scratch_dir}/replay")
+    state = lambda: [
+        sorted(map(repr, df.collect())) for df in (
+            replay_actions(spark, outputs), replay_scored(spark, outputs).drop("timestamp"), replay_rejected(spark, outputs), replay_log(spark, outputs),
+            replay_lines(spark, outputs, "actions"), replay_lines(spark, outputs, "documents").select("batch_start", F.regexp_replace("value", '"timestamp".*', "")))
+    ]
+    run_replay(spark, feed, lexicon, outputs)
+    before = state()
+    assert all(before)
+    batch = replay_actions(spark, outputs).first().batch_start
+    one = feed.where((F.col("broker_ts") >= F.lit(batch)) & (F.col("broker_ts") < F.lit(batch + dt.timedelta(seconds=15))))
+    run_replay(spark, one, lexicon, outputs)
+    assert state() == before
+    friendly = Lexicon({"great": 3.0})  # flags nobody
+    run_replay(spark, one, friendly, outputs)
+    left = replay_actions(spark, outputs)
+    assert left.count() == sum("batch_start" in r for r in before[0]) - sum(repr(batch) in r for r in before[0])
+    run_replay(spark, feed, friendly, outputs)
+    assert replay_actions(spark, outputs).count() == replay_lines(spark, outputs, "actions").count() == replay_log(spark, outputs).count() == 0
+    assert len(state()[1]) == len(before[1])
+
+
+def test_sinks_without_rows_read_as_empty(spark, scratch_dir):
+    none = spark.createDataFrame([], "batch_start timestamp, value string, document string")
+    write_actions(none.select("batch_start", "value"), Folder(f"{scratch_dir}/a"), "batch_start")
+    write_documents(none.select("batch_start", "document"), Folder(f"{scratch_dir}/d"), "batch_start")
+    assert read_actions(spark, Folder(f"{scratch_dir}/a")).count() == 0
+    assert read_documents(spark, Folder(f"{scratch_dir}/d")).count() == 0
+    assert replay_actions(spark, ReplayOutputs(f"{scratch_dir}/never")).count() == 0
+
+
+def test_a_big_batch_is_written_as_several_files(spark, scratch_dir):
+    big, small = START, START + dt.timedelta(seconds=15)
+    rows = spark.createDataFrame([(i, big if i < 900 else small, f"line {i}") for i in range(920)], "id int, batch_start timestamp, value string")
+    write_lines_by_batch(F.col("value"), rows, "batch_start", f"{scratch_dir}/out", rows_per_file=100)
+    files = {p.name: len(list(p.glob("part-*"))) for p in Path(f"{scratch_dir}/out").glob("batch_us=*")}
+    assert sorted(files.values())[0] == 1 and sorted(files.values())[1] > 1
+    lines = read_lines(spark, f"{scratch_dir}/out").groupBy("batch_start").count().collect()
+    assert {r.batch_start: r["count"] for r in lines} == {big: 900, small: 20}
 
 
 def test_batch_without_messages_writes_nothing(spark, scratch_dir):
     ts = dt.datetime(2026, 6, 1, 0, 0, 1)
     # Made-up records: blank payloads and one malformed payload, no message.
-    rows = [(0, 1, None, "", ts), (0, 2, None, "  ", ts), (0, 3, None, "[]", ts), (0, 4, "k", '{"userId":"1","mess', ts)]
+    late = ts + dt.timedelta(hours=1)
+    rows = [(0, 5, None, "", late), (0, 1, None, "", ts), (0, 2, None, "  ", ts), (0, 3, None, "[]", ts), (0, 4, "k", '{"userId":"1","mess', ts)]
     src = f"{scratch_dir}/in"
     spark.createDataFrame(
         rows, "kafka_partition int, kafka_offset bigint, record_key string, payload string, broker_ts timestamp"
@@ -94,6 +159,6 @@ def test_batch_without_messages_writes_nothing(spark, scratch_dir):
     start_moderation_stream(source, LEXICON, outputs, f"{scratch_dir}/ckpt", available_now=True).awaitTermination()
     assert not os.path.exists(f"{scratch_dir}/stream/actions")
     assert not os.path.exists(f"{scratch_dir}/stream/documents")
-    assert not os.path.exists(f"{scratch_dir}/stream/action_rows")
+    assert not os.path.exists(f"{scratch_dir}/stream/decisions")
     rejected = spark.read.parquet(f"{scratch_dir}/stream/rejected").collect()
     assert [r.rejected_payload for r in rejected] == ['{"userId":"1","mess']
