@@ -7,8 +7,7 @@ import heapq
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chatsift.llm.shared import written
-from chatsift.session import new_run_folder
+from chatsift.session import new_run_folder, written
 
 BLOCKS_PER_SHARD = 1024
 

@@ -7,20 +7,6 @@ import re
 import numpy as np
 import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
-
-from chatsift.session import new_run_folder
-
-
-def written(spark: SparkSession, df: DataFrame, purpose: str, **options: str) -> DataFrame:
-    """``df`` written to a new folder of the shared checkpoint folder and read again.
-
-    Later steps start from the files, so a lost executor repeats none of the work
-    before them, and the planner knows the size of the table.
-    """
-    folder = new_run_folder(spark, purpose)
-    df.write.options(**options).parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
 
 
 def open_store(uri: str) -> tuple[fs.FileSystem, str]:

@@ -14,8 +14,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatsift.llm.shared import open_store, written
-from chatsift.session import new_run_folder
+from chatsift.llm.shared import open_store
+from chatsift.session import new_run_folder, written
 
 MAGIC = b"\x1f\x8b\x08"
 READ_BYTES = 1 << 20
