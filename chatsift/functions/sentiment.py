@@ -316,7 +316,9 @@ def with_full_scores(
             fields += [z[f"p{d}"].alias(f"p{d}"), z[f"n{d}"].alias(f"n{d}")]
         return F.struct(*fields)
 
-    df = df.withColumn(s("c"), F.transform(F.arrays_zip(*parts), constants))
+    # Without a valenced token both scores are 0 whatever the rules say, so they are skipped.
+    df = df.withColumn(s("any"), F.exists(F.col(p + "lexv"), lambda v: v.isNotNull() & (v != 0)))
+    df = df.withColumn(s("c"), F.transform(F.when(F.col(p + "any"), F.arrays_zip(*parts)), constants))
 
     # Pass 2: capitals, then modifiers 1, 2 and 3 back, then idioms (steps 3-6).
     def emphasis(c: Column) -> Column:
@@ -357,4 +359,6 @@ def with_full_scores(
         ),
     )
     df = _finish(df, p + "adj", positivity, negativity)
+    for score in (positivity, negativity):
+        df = df.withColumn(score, F.when(F.col(p + "any"), F.col(score)).otherwise(F.lit(0.0)).cast("float"))
     return df.drop(*s.names)

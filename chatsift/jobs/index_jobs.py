@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatsift.functions.encode import action_json_of_row, scored_json_of_row
+from chatsift.jobs.lexicon_jobs import lexicon_for
 from chatsift.operators import moderation as mod
 from chatsift.operators.index_docs import dedupe_index_documents, with_batch_ts
+from chatsift.operators.scoring import score_messages, spread_for_scoring
 from chatsift.sources.tables import read_index_documents
 
 SCOPE = "batch_ts"
@@ -52,6 +54,14 @@ def flagged_users(spark: SparkSession, base: str) -> DataFrame:
     return mod.flagged_users(_docs(spark, base), SCOPE)
 
 
+def review_bans(spark: SparkSession, base: str) -> DataFrame:
+    """Whose bans stand, fall or are new once messages are scored again with the current word lists?"""
+    docs = _docs(spark, base)
+    again = score_messages(
+        spread_for_scoring(docs.withColumnsRenamed({"positivity": "old_positivity", "negativity": "old_negativity"})), lexicon_for(spark, base), "message", "full")
+    return mod.review_bans(again, SCOPE)
+
+
 def ban_actions(spark: SparkSession, base: str) -> DataFrame:
     return mod.moderate(_docs(spark, base), SCOPE, IDS)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chatsift.jobs.lexicon_jobs import lexicon_for
+from chatsift.operators.moderation import ban_rule_accuracy
 from chatsift.operators.scoring import score_texts
 from chatsift.sources.tables import read_table
 
@@ -17,3 +18,11 @@ def score_documents(spark: SparkSession, base: str) -> DataFrame:
 def score_conversations(spark: SparkSession, base: str) -> DataFrame:
     turns = read_table(spark, base, "conversations")
     return score_texts(turns, lexicon_for(spark, base), ["conv_id", "turn", "role"], "text")
+
+
+def evaluate_ban_rule(spark: SparkSession, base: str) -> DataFrame:
+    """How often, per language, does the ban rule catch toxic text and hit harmless text?"""
+    labels = read_table(spark, base, "labels").where("toxic in (0, 1)").select("doc_id", "toxic")
+    documents = read_table(spark, base, "documents").select("doc_id", "lang", "text")
+    scored = score_texts(documents.join(labels, "doc_id"), lexicon_for(spark, base), ["lang", "toxic"], method="full")
+    return ban_rule_accuracy(scored)

@@ -150,6 +150,31 @@ def flagged_users(scored: DataFrame, scope: str | Sequence[str] = "batch_ts", ke
     )
 
 
+def review_bans(scored: DataFrame, scope: str = "batch_ts") -> DataFrame:
+    """Compares the ban rule on stored scores (old_positivity, old_negativity) with that on new ones.
+
+    One row per (batch, user) that either flags: upheld (both), lifted (stored only) or added (new only).
+    """
+    mean = lambda name: F.avg(F.col(name).cast("double"))
+    means = scored.where(_known(["userId"])).groupBy(scope, "userId").agg(
+        F.count("*").alias("n_messages"), (mean("old_positivity") < mean("old_negativity")).alias("stood"),
+        mean("positivity").alias("new_positivity"), mean("negativity").alias("new_negativity"))
+    stands = F.col("new_positivity") < F.col("new_negativity")
+    verdict = F.when(F.col("stood") & stands, "upheld").when(F.col("stood"), "lifted").when(stands, "added")
+    return means.select(scope, "userId", verdict.alias("verdict"), "n_messages", "new_positivity", "new_negativity").where("verdict is not null")
+
+
+def ban_rule_accuracy(scored: DataFrame) -> DataFrame:
+    """Per lang, how the ban rule does on texts labelled toxic (1) or harmless (0), each as a user's only message."""
+    banned = F.col("positivity") < F.col("negativity")
+    number = lambda which: F.count(F.when(which, 1))
+    counts = scored.groupBy("lang").agg(
+        F.count("*").alias("n_documents"), number(banned & (F.col("toxic") == 1)).alias("true_bans"),
+        number(banned & (F.col("toxic") == 0)).alias("false_bans"), number(~banned & (F.col("toxic") == 1)).alias("missed"))
+    return counts.withColumn("precision", F.try_divide("true_bans", F.col("true_bans") + F.col("false_bans"))).withColumn(
+        "recall", F.try_divide("true_bans", F.col("true_bans") + F.col("missed")))
+
+
 def repeat_offenders(scored: DataFrame, scope: str = "batch_start") -> DataFrame:
     """Users banned in at least two batches, and how widely.
 

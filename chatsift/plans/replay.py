@@ -31,11 +31,10 @@ from chatsift.operators.moderation import ban_actions, flag_log_lines, flag_nega
 from chatsift.plans.feed import SCORED_COLUMNS, score_feed_messages
 from chatsift.schemas import MESSAGE_KEY
 from chatsift.sinks.actions import write_actions
-from chatsift.sinks.folders import read_lines
 from chatsift.sinks.preview import show_preview
-from chatsift.sinks.runs import Run, in_force, read_output
+from chatsift.sinks.runs import Run, read_output
 from chatsift.sinks.search_index import write_documents
-from chatsift.sinks.targets import Folder, KafkaTopic, SearchIndex
+from chatsift.sinks.targets import KafkaTopic, SearchIndex
 
 KEY_SCHEMA = "batch_start timestamp, kafka_partition int, kafka_offset bigint, item int"
 ROUTING_SCHEMA = "platform string, userId string, message string, groupId string"
@@ -49,7 +48,8 @@ ACTION_ROW_COLUMNS = ["batch_start", *MESSAGE_KEY, "platform", "userId", "messag
 
 @dataclass(frozen=True)
 class ReplayOutputs:
-    """Where replays write. ``root`` holds the tables; sinks default to folders in it."""
+    """Where replays write. ``root`` holds the tables, the JSON lines of both outputs included; a
+    topic and an index get those lines as well."""
 
     root: str
     actions: KafkaTopic | None = None
@@ -89,10 +89,14 @@ def run_replay(
     actions = spark.read.schema(ACTION_SCHEMA).parquet(run.folder("action_rows"))
     flag_log_lines(actions, ["batch_start"]).write.parquet(run.folder("flag_log"))
 
-    action_text = actions.select("batch_start", *MESSAGE_KEY, action_json_of_row().alias("value"))
-    write_actions(action_text, outputs.actions or Folder(run.folder("actions")), "batch_start")
-    documents = scored.select("batch_start", *MESSAGE_KEY, scored_json_of_row().alias("document"))
-    write_documents(documents, outputs.index or Folder(run.folder("documents")), "batch_start")
+    lines = actions.select("batch_start", action_json_of_row().alias("value"))
+    lines.write.parquet(run.folder("actions"))
+    if outputs.actions:
+        write_actions(lines, outputs.actions)
+    documents = scored.select("batch_start", scored_json_of_row().alias("value"))
+    documents.write.parquet(run.folder("documents"))
+    if outputs.index:
+        write_documents(documents.withColumnRenamed("value", "document"), outputs.index)
     run.finish(records.select(arrival))
 
 
@@ -117,5 +121,5 @@ def replay_log(spark: SparkSession, outputs: ReplayOutputs) -> DataFrame:
 
 
 def replay_lines(spark: SparkSession, outputs: ReplayOutputs, sink: str) -> DataFrame:
-    """Lines in force of a folder sink (``actions`` or ``documents``), with their batch."""
-    return in_force(spark, outputs.root, read_lines(spark, f"{outputs.root}/{sink}"))
+    """The JSON lines in force of ``actions`` or ``documents``, with their batch."""
+    return read_output(spark, outputs.root, sink, "batch_start timestamp, value string")

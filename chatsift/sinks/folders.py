@@ -36,7 +36,7 @@ def write_lines_by_batch(
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """All lines below ``path`` with their batch and run, each null if no folder names one; no rows from an empty folder."""
-    part = lambda name, value: F.nullif(F.regexp_extract("_metadata.file_path", f"/{name}=({value})/", 1), F.lit(""))
+    """All lines below ``path`` with their batch, null where no folder names one; no rows from an empty folder."""
+    batch = F.nullif(F.regexp_extract("_metadata.file_path", f"/{BATCH_FOLDER}=(-?\\d+)/", 1), F.lit(""))
     return spark.read.option("recursiveFileLookup", "true").text(path).select(
-        "value", F.timestamp_micros(part(BATCH_FOLDER, r"-?\d+").cast("bigint")).alias("batch_start"), part("run", "[^/]+").alias("run"))
+        "value", F.timestamp_micros(batch.cast("bigint")).alias("batch_start"))

@@ -43,13 +43,10 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def in_force(spark: SparkSession, root: str, rows: DataFrame) -> DataFrame:
-    """Those of ``rows`` (with run and batch_start) that no later run has replaced."""
-    covered = read_or_empty(spark, f"{root.rstrip('/')}/covered", COVERED)
-    last = covered.groupBy("batch_start").agg(F.max_by("run", F.struct("finished", "run")).alias("run"))
-    return rows.join(last, ["run", "batch_start"]).drop("run")
-
-
 def read_output(spark: SparkSession, root: str, output: str, schema: str) -> DataFrame:
     """A table output (``schema`` includes batch_start) as the last run of each batch left it."""
-    return in_force(spark, root, read_or_empty(spark, f"{root.rstrip('/')}/{output}", f"{schema}, run string"))
+    root = root.rstrip("/")
+    covered = read_or_empty(spark, f"{root}/covered", COVERED)
+    last = covered.groupBy("batch_start").agg(F.max_by("run", F.struct("finished", "run")).alias("run"))
+    rows = read_or_empty(spark, f"{root}/{output}", f"{schema}, run string")
+    return rows.join(last, ["run", "batch_start"]).drop("run")

@@ -16,7 +16,7 @@ CASES = [
     (' \n{"platform":"web","userId":"a\\u00e9"}\t', [("web", "aé", None, None)]),
 ]
 BLANK = ["[]", "", "   ", "\n\t", None]
-REJECTED = ['{"userId":"1","mess', "7", "null", "true", '"hello"', "12.5", '[{"userId":"1"},2]', "[null]"]
+REJECTED = ['{"userId":"1","mess', "7", "null", "true", '"hello"', "12.5", '[{"userId":"1"},2]', "[null]", "{'userId':'1'}", '{"userId":NaN}', "\u2028", "{} \u2028"[3:]]
 
 
 def _records(spark, payloads):
@@ -98,9 +98,15 @@ def test_archive_repeats_removed_once(spark, odd):
     deduped = decode.dedupe_feed_records(feed)
     assert deduped.count() == feed.select("kafka_partition", "kafka_offset").distinct().count()
     assert deduped.count() == deduped.distinct().count()
-    # Small broadcast bound forces the shuffle path; both agree.
-    forced = decode.dedupe_feed_records(feed, max_broadcast=0)
-    assert sorted(forced.collect()) == sorted(deduped.collect())
+    # Records that do not come from files are de-duplicated by a shuffle; both agree.
+    shuffled = decode.dedupe_feed_records(spark.createDataFrame(feed.collect(), feed.schema))
+    assert sorted(shuffled.collect()) == sorted(deduped.collect())
+
+
+def test_removing_repeats_moves_no_payload(spark, odd):
+    deduped = decode.dedupe_feed_records(read_feed(spark, odd))
+    plan = deduped._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
 
 
 def test_every_record_is_blank_rejected_or_decoded(spark, odd):

@@ -1,4 +1,5 @@
 import math
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -46,13 +47,20 @@ def test_tokenizer_edges(spark):
     assert ":)" in got and "I" not in got and "hello​world" in got
 
 
+def test_long_punctuation_takes_no_longer_than_other_text(spark):
+    hostile = "a" + "!" * 100_000 + "b good"  # made up
+    start = time.monotonic()
+    row = score_messages(spark.createDataFrame([(hostile,)], "message string"), LEXICON, "message", "full").first()
+    assert row.positivity > 0 and time.monotonic() - start < 10
+
+
 def test_tokens_and_scores_match_brute_force_on_stored_rows(spark, tiny, odd):
     for base in (tiny, odd):
         lexicon = lexicon_for(spark, base)
         degree = set(lexicon.boosters) | set(lexicon.dampeners)
         msgs = spark.read.parquet(f"{base}/documents.parquet").select(F.col("doc_id").alias("id"), F.col("text").alias("message"))
         feed = spark.read.parquet(f"{base}/indexed_docs.parquet").select(F.col("doc_id").alias("id"), "message")
-        for df in (msgs.limit(300), feed):
+        for df in (msgs, feed):
             df = df.withColumn("id", F.col("id").cast("string"))
             rows = score_messages(df, lexicon, "message", "basic").collect()
             for r in rows:
