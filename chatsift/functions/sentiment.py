@@ -225,14 +225,14 @@ def _modifier(z: Column, d: int) -> tuple[Column, Column]:
     else:
         never_so = (low == "never") & z[f"p{d - 1}"].isin(*NEVER_SO_WORDS)
         mult = (
-            F.when(active & never_so, F.lit(NEVER_SO_FACTOR[d]))
+            F.when(active & negates & never_so, F.lit(NEVER_SO_FACTOR[d]))
             .when(active & negates, F.lit(NEGATION_FACTOR))
             .otherwise(F.lit(1.0))
         )
     return step, mult
 
 
-def _idiom_value(z: Column, lexicon: Lexicon, reach: int) -> Column:
+def _idiom_value(z: Column, lexicon: Lexicon) -> Column:
     """Valence of a listed idiom covering the token: longest first, then earliest start."""
     if not lexicon.idioms:
         return F.lit(None).cast("double")
@@ -245,8 +245,6 @@ def _idiom_value(z: Column, lexicon: Lexicon, reach: int) -> Column:
 
     candidates = []
     for size in lexicon.idiom_lengths:
-        if size < 2 or size - 1 > reach:
-            continue
         for k in range(size - 1, -1, -1):  # token is the k-th word; larger k starts earlier
             words = [word(j - k) for j in range(size)]
             present = words[0].isNotNull()
@@ -262,8 +260,13 @@ def with_full_scores(
     lexicon: Lexicon,
     positivity: str = "positivity",
     negativity: str = "negativity",
+    keep_token_arrays: bool = False,
 ) -> DataFrame:
-    """Adds FLOAT ``positivity``/``negativity`` from the full rule-based method."""
+    """Adds FLOAT ``positivity``/``negativity`` from the full rule-based method.
+
+    With ``keep_token_arrays`` the helper columns ``tokens`` and ``valences``
+    (valences per token after all context rules) are kept as well.
+    """
     text = F.col(text) if isinstance(text, str) else text
     s = _Scratch()
     df = _token_columns(df, text, lexicon, s)
@@ -326,7 +329,7 @@ def with_full_scores(
         v = v + _sign(v) * c["capb"]
         for d in (1, 2, 3):
             v = (v + _sign(v) * c[f"s{d}"]) * c[f"m{d}"]
-        idiom = F.when(c["v0"] != 0, _idiom_value(c, lexicon, reach))
+        idiom = F.when(c["v0"] != 0, _idiom_value(c, lexicon))
         v = F.coalesce(idiom, v)
         return F.struct(
             v.alias("v"), c["kindof"].alias("kindof"), c["least"].alias("least"), c["contrast"].alias("contrast")
@@ -361,4 +364,7 @@ def with_full_scores(
     df = _finish(df, p + "adj", positivity, negativity)
     for score in (positivity, negativity):
         df = df.withColumn(score, F.when(F.col(p + "any"), F.col(score)).otherwise(F.lit(0.0)).cast("float"))
+    if keep_token_arrays:
+        changed = F.transform(F.col(p + "vals"), lambda v: F.when(v != 0, v).otherwise(F.lit(0.0)))
+        df = df.withColumn("tokens", F.col(p + "toks")).withColumn("valences", F.coalesce(changed, F.array_repeat(F.lit(0.0), n)))
     return df.drop(*s.names)

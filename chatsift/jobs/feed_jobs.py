@@ -74,6 +74,11 @@ def token_valences(spark: SparkSession, base: str) -> DataFrame:
     return token_valence_rows(_messages(spark, base), MESSAGE_KEY, lexicon_for(spark, base))
 
 
+def explain_scores(spark: SparkSession, base: str) -> DataFrame:
+    """What did each token add to its message's score, after all context rules?"""
+    return token_valence_rows(spread_for_scoring(_messages(spark, base)), MESSAGE_KEY, lexicon_for(spark, base), method="full")
+
+
 def _scored_basic(spark: SparkSession, base: str, lexicon: Lexicon | None = None) -> DataFrame:
     lexicon = lexicon or lexicon_for(spark, base)
     return score_messages(spread_for_scoring(_messages(spark, base)), lexicon, "message", "basic")

@@ -22,9 +22,15 @@ def tokenize_messages(messages: DataFrame, keys: Sequence[str], text: str = "mes
     )
 
 
-def token_valences(messages: DataFrame, keys: Sequence[str], lexicon: Lexicon, text: str = "message") -> DataFrame:
-    """One row per token with its base valence (lexicon only, before context rules)."""
-    scored = with_basic_scores(messages.select(*keys, text), text, lexicon, keep_token_arrays=True)
+def token_valences(
+    messages: DataFrame, keys: Sequence[str], lexicon: Lexicon, text: str = "message", method: str = "basic"
+) -> DataFrame:
+    """One row per token with what it adds to its message's score.
+
+    ``basic`` gives the base valence from the lexicon alone, ``full`` the valence after all context rules.
+    """
+    add_scores = {"basic": with_basic_scores, "full": with_full_scores}[method]
+    scored = add_scores(messages.select(*keys, text), text, lexicon, keep_token_arrays=True)
     zipped = F.arrays_zip(F.col("tokens").alias("token"), F.col("valences").alias("valence"))
     return scored.select(*keys, F.posexplode(zipped).alias("pos", "t")).select(
         *keys, F.col("pos").cast("int").alias("pos"), F.col("t.token").alias("token"), F.col("t.valence").alias("valence")

@@ -71,8 +71,8 @@ def _is_caps(t):
     return t.upper() == t and t.lower() != t
 
 
-def full_scores(text, lex):
-    """The full rule-based method, token by token."""
+def full_valences(text, lex):
+    """Each token's valence after all context rules, token by token."""
     toks = tokens(text)
     lows = [t.lower() for t in toks]
     n = len(toks)
@@ -101,13 +101,13 @@ def full_scores(text, lex):
                     step += 0.733
                 v += _sign(v) * step * scale
                 negates = lows[j] in lex.negators or "n't" in lows[j]
-                if d > 1 and lows[j] == "never" and lows[j + 1] in ("so", "this"):
+                if negates and d > 1 and lows[j] == "never" and lows[j + 1] in ("so", "this"):
                     v *= {2: 1.5, 3: 1.25}[d]
                 elif negates:
                     v *= -0.74
             idiom = None
             for size in lengths:
-                if size < 2 or idiom is not None:
+                if idiom is not None:
                     continue
                 for k in range(size - 1, -1, -1):
                     start = i - k
@@ -125,6 +125,12 @@ def full_scores(text, lex):
             if but_at is not None:
                 v *= 0.5 if i < but_at else (1.5 if i > but_at else 1.0)
         vals.append(v)
+    return vals
+
+
+def full_scores(text, lex):
+    """The scores of the full rule-based method."""
+    vals = full_valences(text, lex)
     p = sum(v + 1 for v in vals if v > 0)
     nn = sum(1 - v for v in vals if v < 0)
     z = sum(1 for v in vals if v == 0)

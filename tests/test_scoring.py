@@ -1,5 +1,6 @@
 import math
 import time
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -104,6 +105,31 @@ def test_full_method_matches_token_loop_on_stored_rows(spark, tiny, odd):
             assert r.negativity == pytest.approx(neg, abs=1e-6), r.message
 
 
+def test_explained_tokens_match_token_loop(spark, tiny, odd):
+    for base in (tiny, odd):
+        lexicon = lexicon_for(spark, base)
+        docs = spark.read.parquet(f"{base}/indexed_docs.parquet").select("doc_id", "message")
+        found = {}
+        for r in token_valences(docs, ["doc_id"], lexicon, method="full").collect():
+            found.setdefault(r.doc_id, {})[r.pos] = (r.token, r.valence)
+        for doc_id, message in docs.collect():
+            expected = list(zip(brute_force.tokens(message), brute_force.full_valences(message, lexicon)))
+            rows = [found.get(doc_id, {}).get(k) for k in range(len(expected))]
+            assert len(found.get(doc_id, {})) == len(expected)
+            assert [t for t, _ in rows] == [t for t, _ in expected], message
+            assert [v for _, v in rows] == pytest.approx([v for _, v in expected]), message
+
+
+def test_one_word_idiom_and_unlisted_never(spark):
+    lexicon = replace(LEXICON, negators=frozenset({"not"}), idioms={"good": -1.0})
+    texts = ["good day", "never so happy", "not happy"]
+    rows = token_valences(spark.createDataFrame([(t,) for t in texts], "message string"), ["message"], lexicon, method="full").collect()
+    found = {(r.message, r.token): r.valence for r in rows}
+    assert found["good day", "good"] == -1.0
+    assert found["never so happy", "happy"] == pytest.approx(2.5 + 0.293)
+    assert found["not happy", "happy"] == pytest.approx(2.5 * -0.74)
+
+
 def test_full_method_matches_token_loop_on_fixture_phrases():
     for text, pos, neg in PHRASES:
         assert brute_force.full_scores(text, LEXICON) == (pytest.approx(pos, abs=1e-6), pytest.approx(neg, abs=1e-6))
