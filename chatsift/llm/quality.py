@@ -112,8 +112,9 @@ def learn_quality(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000) -
     ``labels`` has doc_id and quality (1 good, 0 bad, null unknown); give only labels
     that may be learned from. Bad labels serve one purpose: the share of good
     texts among the labelled rows is the estimated class prior. About ``most_rows``
-    documents, chosen by a hash of their id, give their features to the driver. Without
-    any good or any unlabelled text the model gives every text the prior (a half if nothing is labelled).
+    documents, chosen by a hash of their id, give their features to the driver. All of them serve as
+    unlabelled texts, whatever their labels say, as those must stand for the whole table. Without
+    any good text the model gives every text the prior (a half if nothing is labelled).
     """
     known = labels.where("quality is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
     good, labelled = known.agg(F.sum("quality"), F.count("*")).first()
@@ -129,11 +130,11 @@ def learn_quality(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000) -
 
     sample = chosen.mapInArrow(extract, f"doc_id {kind}, features array<float>").join(known, "doc_id", "left")
     rows: pd.DataFrame = sample.select("features", "quality").toPandas()
-    positive, unlabelled = rows[rows["quality"] == 1]["features"], rows[rows["quality"].isna()]["features"]
-    if positive.empty or unlabelled.empty:
+    positive = rows[rows["quality"] == 1]["features"]
+    if positive.empty:
         width = text_features([""]).shape[1]
         return QualityModel(np.zeros((width, BINS - 1)), np.zeros((width, BINS)), float(np.log(prior / (1 - prior))))
-    return fit(np.stack(positive), np.stack(unlabelled), prior)
+    return fit(np.stack(positive), np.stack(rows["features"]), prior)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
