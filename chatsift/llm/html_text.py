@@ -20,6 +20,7 @@ LINES = {
     "p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "ul", "ol", "dl", "dt", "dd", "table", "tr", "th", "pre", "blockquote",
     "figure", "figcaption", "hr", "address", "details", "summary", "fieldset",
 }
+ARTICLES, ARTICLE = {"article", "main"}, -1  # one section of this number, whatever containers are inside
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 # Words in class, id and role that mark what stands beside the text.
 BESIDE = re.compile(
@@ -29,7 +30,7 @@ BESIDE = re.compile(
 
 @dataclass
 class Line:
-    """One block of text: what it says, its tags, and the innermost section around it."""
+    """One block of text: what it says, its tags, and its section: the page's articles, or else the innermost container."""
 
     text: str
     tags: int
@@ -67,10 +68,12 @@ class LineReader(HTMLParser):
         marked = tag not in ("html", "body", "main", "article") and self.is_beside(attrs)
         if marked or tag in SECTIONS or tag in AROUND or tag in HIDDEN:
             _, section, beside, hidden = self.open[-1]
-            if tag in SECTIONS:
+            if tag in ARTICLES:
+                section = ARTICLE
+            elif tag in SECTIONS and section != ARTICLE:
                 self.sections += 1
                 section = self.sections
-            header = tag == "header" and any(t in ("article", "main") for t, *_ in self.open)
+            header = tag == "header" and section == ARTICLE
             self.open.append((tag, section, beside or marked or (tag in AROUND and not header), hidden or tag in HIDDEN or (marked and not block)))
 
     @staticmethod
@@ -104,8 +107,9 @@ def main_text(html: str | None) -> str:
 
     A line's ratio is its characters for each tag since the line before it. The ratios,
     smoothed among the lines of one section, give each section of the page the mean over its characters, and
-    two-means clustering of those splits content from the rest. A section is kept or
-    left as a whole, so that short lines of an article stay. What the page marks as standing beside its text
+    two-means clustering of those splits content from the rest, unless the two sides are
+    nearly as dense. A section is kept or left as a whole. All that article and main elements hold,
+    inner containers and tables included, is one section and always content. What the page marks as standing beside its text
     (menus, headers and footers, adverts, notices, forms, comments) is never content.
     """
     reader = LineReader()
@@ -127,7 +131,7 @@ def main_text(html: str | None) -> str:
         if upper.all():
             break
         low, high = density[~upper].mean(), density[upper].mean()
-    kept = density >= (low + high) / 2
+    kept = (density >= ((low + high) / 2 if high > 2 * low else 0)) | (names == ARTICLE)
     return "\n\n".join(line.text for line, s in zip(lines, section) if kept[s])
 
 

@@ -104,6 +104,19 @@ def test_link_lists_are_no_content():
     assert main_text(f"<body><div>{links}</div><div><p>{text}</p><p>End.</p></div><div>{links}</div>") == f"{text.strip()}\n\nEnd."
 
 
+def test_articles_stay_whole_whatever_containers_they_hold():
+    long, short = "Long paragraphs hold many words for each of their few tags. " * 5, "Short <b>one</b> <i>here</i>."
+    page = f"""<body><div><a href=/>Home</a> <a href=/a>All</a></div><main><h1>Title</h1><article><h2>Heading</h2><div><p>{long}</p></div>
+    <section><p>{short}</p></section><table><tr><td>Cell</td><td>7</td></tr></table></article></main><article><div>{short}</div></article></body>"""
+    assert main_text(page).split("\n\n") == [
+        "Title", "Heading", long.strip(), "Short one here.", "Cell", "7", "Short one here."]
+    assert main_text(f"<article><table><tr><td>Cell<td>7</table></article><div>{long}</div>").startswith("Cell\n\n7")
+
+
+def test_nearly_even_sections_all_stay():
+    assert main_text(f"<html><body><div><p>{'a' * 200}</p></div><div><p>{'b' * 190}</p></div>") == f"{'a' * 200}\n\n{'b' * 190}"
+
+
 def test_pages_without_html(spark):
     got = extract_main_text(pages(spark, [(1, None, None), (2, None, "<p>é x</p>"), (2, None, "<p>é x</p>")])).collect()
     assert sorted((r["page_id"], r["text"], r["n_chars"]) for r in got) == [(1, "", 0), (2, "é x", 3), (2, "é x", 3)]
