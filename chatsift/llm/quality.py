@@ -6,7 +6,6 @@ import string
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -106,35 +105,44 @@ def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int =
     return model
 
 
+def bounded(rows: DataFrame, most_rows: int) -> DataFrame:
+    """About ``most_rows`` of the rows, chosen by a hash of doc_id; all if there are no more."""
+    share = min(1.0, most_rows / max(1, rows.count()))
+    return rows if share == 1 else rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(10**12)) < int(share * 10**12))
+
+
+def collected_features(docs: DataFrame) -> np.ndarray:
+    """The features of each text, on the driver."""
+
+    def extract(batches):
+        for batch in slices(batches, "text", 4 << 20):
+            rows = text_features(batch.column("text").to_pylist())
+            yield pa.RecordBatch.from_arrays([pa.array(list(rows), pa.list_(pa.float32()))], ["features"])
+
+    rows = docs.select("text").mapInArrow(extract, "features array<float>").toPandas()["features"]
+    return np.stack(rows) if len(rows) else text_features([])
+
+
 def learn_quality(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000) -> QualityModel:
-    """Learns from the labelled good texts and the unlabelled texts of a bounded sample.
+    """Learns from labelled good texts and unlabelled texts, a bounded sample of each.
 
     ``labels`` has doc_id and quality (1 good, 0 bad, null unknown); give only labels
     that may be learned from. Bad labels serve one purpose: the share of good
     texts among the labelled rows is the estimated class prior. About ``most_rows``
-    documents, chosen by a hash of their id, give their features to the driver. All of them serve as
-    unlabelled texts, whatever their labels say, as those must stand for the whole table. Without
-    any good text the model gives every text the prior (a half if nothing is labelled).
+    of the documents labelled good give their features to the driver, however few they are among all documents, and
+    about as many of all documents. The latter serve as unlabelled texts, whatever their labels say, as those must
+    stand for the whole table. Without any good text the model gives every text the prior (a half if nothing is labelled).
     """
     known = labels.where("quality is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
     good, labelled = known.agg(F.sum("quality"), F.count("*")).first()
     prior = min(0.99, max(0.01, good / labelled)) if labelled else 0.5
-    share = min(1.0, most_rows / max(1, docs.count()))
-    chosen = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)).select("doc_id", "text")
-    kind = docs.schema["doc_id"].dataType.simpleString()
-
-    def extract(batches):
-        for batch in slices(batches, "text", 4 << 20):
-            rows = text_features(batch.column("text").to_pylist())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(list(rows), pa.list_(pa.float32()))], ["doc_id", "features"])
-
-    sample = chosen.mapInArrow(extract, f"doc_id {kind}, features array<float>").join(known, "doc_id", "left")
-    rows: pd.DataFrame = sample.select("features", "quality").toPandas()
-    positive = rows[rows["quality"] == 1]["features"]
-    if positive.empty:
-        width = text_features([""]).shape[1]
+    # Ids alone meet the labels, so that no text is shuffled.
+    trusted = bounded(docs.select("doc_id").join(known.where("quality = 1"), "doc_id", "left_semi"), most_rows)
+    positive = collected_features(docs.join(F.broadcast(trusted.distinct()), "doc_id", "left_semi"))
+    if not len(positive):
+        width = positive.shape[1]
         return QualityModel(np.zeros((width, BINS - 1)), np.zeros((width, BINS)), float(np.log(prior / (1 - prior))))
-    return fit(np.stack(positive), np.stack(rows["features"]), prior)
+    return fit(positive, collected_features(bounded(docs, most_rows)), prior)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

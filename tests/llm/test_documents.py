@@ -157,6 +157,14 @@ def test_quality_of_odd_rows(spark):
     assert score_quality(documents(spark, []), learn_quality(documents(spark, []), labels)).count() == 0
 
 
+def test_few_labels_among_many_documents_all_count(spark):
+    text = lambda i: f"A calm sentence about topic {i} follows another one." if i % 2 else f"BUY {i} $$$ NOW!!! {i} $$$"
+    docs = documents(spark, [(i, text(i), None) for i in range(6000)])
+    labels = spark.createDataFrame([(i, i % 2) for i in range(20)], "doc_id long, quality int")
+    rows = score_quality(docs, learn_quality(docs, labels, most_rows=300)).select("doc_id", "score").collect()
+    assert min(r["score"] for r in rows if r["doc_id"] % 2) > 0.5 > max(r["score"] for r in rows if r["doc_id"] % 2 == 0)
+
+
 def test_cheapest_flow_moves_no_more_than_the_surplus():
     supply, wanted = [50, 10, 0, 40], [25, 25, 25, 25]
     flow = cheapest_flow(supply, wanted, [[int(i != j) for j in range(4)] for i in range(4)])
