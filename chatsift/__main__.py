@@ -35,7 +35,7 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--checkpoint", required=True)
     s.add_argument("--out", required=True, help="folder for the quarantine, the decisions and the log")
     s.add_argument("--trigger-seconds", type=int, default=DEFAULT_BATCH_SECONDS)
-    s.add_argument("--settle", default="15 seconds", help="how much later than its window's end a record may arrive")
+    s.add_argument("--settle", default="15 seconds", help="how long after its end a window waits for records before it is first decided")
     s.add_argument("--preview", action="store_true", help="print 20-row previews of scores and decisions")
     return p
 

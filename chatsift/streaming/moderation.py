@@ -2,9 +2,10 @@
 
 Records are held back until their 15-second arrival window has closed; then the whole
 window is decoded, scored, decided and written out inside ``foreachBatch``. So
-decisions never depend on where micro-batches end or on when the job was stopped. Held
-records, offsets and finished micro-batches are kept in the checkpoint, and a
-restart resumes there, never at the latest offset.
+decisions never depend on where micro-batches end or on when the job was stopped. A record that
+comes after its window has closed has that window decided again, with all its records.
+Records and open windows are kept below the output root, offsets and finished micro-batches in the
+checkpoint; a restart resumes there, never at the latest offset.
 
 Folder outputs hold one sub-folder per micro-batch id (``epoch=N``), replaced
 when that micro-batch is redone after a failure, so each micro-batch's output
@@ -24,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chatsift.functions.encode import action_json_of_row, scored_json_of_row
 from chatsift.functions.sentiment import Lexicon
-from chatsift.functions.timing import DEFAULT_BATCH_SECONDS
+from chatsift.functions.timing import DEFAULT_BATCH_SECONDS, batch_start
 from chatsift.operators.decode import classify_records, rejected_payloads
 from chatsift.operators.moderation import ban_actions, flag_log_line, message_user_sentiment, negative_on_balance
 from chatsift.plans.feed import SCORED_COLUMNS, score_feed_messages
@@ -42,6 +43,10 @@ DECISION_SCHEMA = (
     f"{KEY_SCHEMA}, userId string, avg_negativity double, avg_positivity double, platform string, groupId string, log_line string"
 )
 
+RECORD_KEY = ["kafka_partition", "kafka_offset"]
+RECORD_SCHEMA = "key string, value string, partition int, offset bigint, timestamp timestamp, batch_start timestamp"
+WINDOW_SCHEMA = "batch_start timestamp, newest timestamp, since int, due boolean"
+
 
 @dataclass(frozen=True)
 class StreamOutputs:
@@ -70,16 +75,40 @@ def _per_epoch(target, epoch_id: int):
     return target
 
 
-def closed_windows(source: DataFrame, seconds: int = DEFAULT_BATCH_SECONDS, settle: str = "15 seconds") -> DataFrame:
-    """The records of each arrival window, all together once the window has closed.
+def windows_to_decide(arrived: DataFrame, epoch_id: int, root: str, seconds: int = DEFAULT_BATCH_SECONDS, settle: str = "15 seconds") -> DataFrame:
+    """All records of each arrival window that this micro-batch closes, or that it brings late records for.
 
-    A window closes when a record arrives that is ``settle`` later than its end; that must cover how
-    far topic partitions run apart, since records of a closed window are dropped. Records that
-    are delivered twice share their arrival time and count once. Only open windows are kept as state.
+    A window closes when a record arrives that is ``settle`` later than its end. Every record is
+    kept in ``root``/records, by hour, so that a closed window can be decided again, however late a record of it comes;
+    ``decided`` marks the records that an earlier decision has covered. Records that are delivered twice
+    share their arrival time and count once.
     """
-    window = F.window("timestamp", f"{int(seconds)} seconds")
-    held = source.withWatermark("timestamp", settle).groupBy(window, "partition", "offset")
-    return held.agg(*[F.first(c).alias(c) for c in ("key", "value")], F.min("timestamp").alias("timestamp")).select(*KAFKA_COLUMNS)
+    spark, kept, windows = arrived.sparkSession, f"{root}/records", f"{root}/windows/epoch="
+    hour = F.floor(F.unix_seconds("batch_start") / 3600)
+    own = arrived.select(*KAFKA_COLUMNS, batch_start(F.col("timestamp"), seconds).alias("batch_start")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        own.withColumns({"hour": hour, "epoch": F.lit(epoch_id)}).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").partitionBy("hour", "epoch").parquet(kept)
+        still_open = read_or_empty(spark, f"{windows}{epoch_id - 1}", WINDOW_SCHEMA).where("not due").drop("due")
+        seen = own.groupBy("batch_start").agg(F.max("timestamp").alias("newest"), F.lit(epoch_id).alias("since"))
+        known = still_open.unionByName(seen).groupBy("batch_start").agg(F.max("newest").alias("newest"), F.min("since").alias("since"))
+        newest = known.agg(F.max("newest")).first()[0]
+        end = F.col("batch_start") + F.expr(f"interval {int(seconds)} seconds") + F.expr(f"interval {settle}")
+        known.withColumn("due", F.coalesce(end <= F.lit(newest), F.lit(False))).write.mode("overwrite").parquet(f"{windows}{epoch_id}")
+    finally:
+        own.unpersist()
+    due = spark.read.schema(WINDOW_SCHEMA).parquet(f"{windows}{epoch_id}").where("due").select("batch_start", "since")
+    # A window that was not open before this micro-batch is new or was closed long ago.
+    first = F.when(F.col("since") < epoch_id, F.col("since")).otherwise(0)
+    hours, since = due.agg(F.collect_set(hour), F.min(first)).first()
+    if not hours:
+        return spark.createDataFrame([], f"{RECORD_SCHEMA}, decided boolean").select(*KAFKA_COLUMNS, "decided")
+    records = spark.read.option("basePath", kept).schema(f"{RECORD_SCHEMA}, hour bigint, epoch int").parquet(*[f"{kept}/hour={h}" for h in sorted(hours)])
+    decided = (F.col("since") == epoch_id) & (F.col("epoch") < epoch_id)
+    held = records.where(F.col("epoch") >= since).join(due, "batch_start").groupBy("batch_start", "partition", "offset")
+    return held.agg(
+        *[F.first(c).alias(c) for c in ("key", "value")], F.min("timestamp").alias("timestamp"), F.max(decided).alias("decided")
+    ).select(*KAFKA_COLUMNS, "decided")
 
 
 def moderation_handler(
@@ -88,7 +117,11 @@ def moderation_handler(
     seconds: int = DEFAULT_BATCH_SECONDS,
     preview: bool = False,
 ) -> Callable[[DataFrame, int], None]:
-    """The ``foreachBatch`` function: the topic records of whole windows, written out."""
+    """Writes out the topic records of whole windows.
+
+    Where a window is decided again, its decision rows replace the earlier ones (see ``stream_decisions``); the
+    other outputs get what is new: messages not written before, and bans that the last decision lacked.
+    """
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         # One processing stamp per micro-batch, used by every output.
@@ -98,7 +131,12 @@ def moderation_handler(
         decisions = message_user_sentiment(scored, "batch_start", MESSAGE_KEY).withColumn(
             "log_line", F.when(negative_on_balance(), flag_log_line())).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            rejects = rejected_payloads(classified)
+            earlier = None
+            if "decided" in batch.columns:
+                earlier = as_feed_records(batch.where("decided")).select(*RECORD_KEY)
+                earlier = None if earlier.isEmpty() else earlier
+            new = lambda rows: rows if earlier is None else rows.join(earlier, RECORD_KEY, "left_anti").select(*rows.columns)
+            rejects = new(rejected_payloads(classified))
             if not rejects.isEmpty():
                 rejects.write.mode("overwrite").parquet(outputs.epoch_folder("rejected", epoch_id))
             if scored.isEmpty():
@@ -108,14 +146,17 @@ def moderation_handler(
                 show_preview(decisions, MESSAGE_KEY)
             decisions.select(*DECISION_COLUMNS).write.mode("overwrite").parquet(outputs.epoch_folder("decisions", epoch_id))
             flagged = decisions.where("log_line is not null")
+            if earlier is not None:
+                before = message_user_sentiment(scored.join(earlier, RECORD_KEY, "left_semi").select(*scored.columns), "batch_start", MESSAGE_KEY)
+                flagged = flagged.join(before.where(negative_on_balance()).select(*MESSAGE_KEY), MESSAGE_KEY, "left_anti").select(*flagged.columns)
             flagged.select(F.col("log_line").alias("value")).write.mode("overwrite").text(outputs.epoch_folder("flag_log", epoch_id))
             if outputs.write_actions:
                 actions = ban_actions(flagged, MESSAGE_KEY, "batch_start").select(action_json_of_row().alias("value"))
                 write_actions(actions, _per_epoch(outputs.action_target(), epoch_id))
             if outputs.keep_documents_table:
-                scored.write.mode("overwrite").parquet(outputs.epoch_folder("scored", epoch_id))
+                new(scored).write.mode("overwrite").parquet(outputs.epoch_folder("scored", epoch_id))
             if outputs.write_documents:
-                documents = scored.select(scored_json_of_row().alias("document"))
+                documents = new(scored).select(scored_json_of_row().alias("document"))
                 write_documents(documents, _per_epoch(outputs.index_target(), epoch_id))
         finally:
             for table in (decisions, scored, classified):
@@ -141,11 +182,14 @@ def start_moderation_stream(
 
     ``available_now`` processes what is there and stops (for backfills and
     tests), holding back windows that later records may still join; otherwise the query triggers every ``trigger_seconds``.
-    ``settle`` is how late a record may arrive (see ``closed_windows``).
+    ``settle`` is how long a window waits for its records before it is first decided (see ``windows_to_decide``).
     """
     handle = handler or moderation_handler(lexicon, outputs, seconds, preview)
-    windows = closed_windows(source, seconds, settle)
-    writer = windows.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+
+    def decide(arrived: DataFrame, epoch_id: int) -> None:
+        handle(windows_to_decide(arrived, epoch_id, outputs.root, seconds, settle), epoch_id)
+
+    writer = source.writeStream.foreachBatch(decide).option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
     if available_now:
@@ -156,12 +200,14 @@ def start_moderation_stream(
 
 
 def stream_decisions(spark: SparkSession, outputs: StreamOutputs) -> DataFrame:
-    """All decision rows the stream has written; flagged ones have a log line."""
-    return read_or_empty(spark, f"{outputs.root}/decisions", DECISION_SCHEMA).select(*DECISION_COLUMNS)
+    """The decision rows in force, those of each window's last decision; flagged ones have a log line."""
+    rows = read_or_empty(spark, f"{outputs.root}/decisions", f"{DECISION_SCHEMA}, epoch int")
+    last = rows.groupBy("batch_start").agg(F.max("epoch").alias("epoch"))
+    return rows.join(last, ["batch_start", "epoch"]).select(*DECISION_COLUMNS)
 
 
 def stream_actions(spark: SparkSession, outputs: StreamOutputs) -> DataFrame:
-    """All actions the stream has decided on, with each action's message key."""
+    """All actions by the decisions in force, with each action's message key."""
     flagged = stream_decisions(spark, outputs).where("log_line is not null")
     return ban_actions(flagged, MESSAGE_KEY, "batch_start").select(*ACTION_ROW_COLUMNS)
 

@@ -77,6 +77,23 @@ def test_a_window_is_decided_whole_across_a_stop(spark, scratch_dir):
     assert sorted(r.value for r in spark.read.text(f"{outputs.root}/flag_log").collect()) == [line.format(1), line.format(2)]
 
 
+def test_a_late_record_has_its_window_decided_again(spark, scratch_dir):
+    rows = [message(1, 1, BAD), message(2, 2, BAD, "2"), blank(1, 3600), message(1, 3, GOOD, partition=1), message(2, 4, BAD, "3", 1), message(3, 40, BAD, "4", 1)]
+    src, outputs = f"{scratch_dir}/in", StreamOutputs(f"{scratch_dir}/out", keep_documents_table=True)
+    for part in (rows[:3], rows[3:5], rows[5:]):
+        arrive(spark, src, part)
+        stream(spark, src, LEXICON, outputs, f"{scratch_dir}/ckpt")
+    replayed = ReplayOutputs(f"{scratch_dir}/replay")
+    expected = replay(spark, rows, LEXICON, replayed)
+    assert sorted(r.userId for r in expected) == ["2", "3", "4"]
+    assert sorted(stream_actions(spark, outputs).collect()) == expected
+    drop = lambda df: sorted(df.drop("timestamp").collect())
+    assert drop(stream_scored(spark, outputs)) == drop(replay_scored(spark, replayed))
+    assert read_documents(spark, Folder(f"{outputs.root}/documents")).count() == 5
+    sent = [json.loads(r["value"])["userId"] for r in read_actions(spark, Folder(f"{outputs.root}/actions")).collect()]
+    assert sorted(sent) == ["1", "2", "3", "4"]  # the first decision had banned user 1
+
+
 def test_documents_after_a_crash(spark, scratch_dir):
     src, outputs = f"{scratch_dir}/in", StreamOutputs(f"{scratch_dir}/out")
     arrive(spark, src, [message(1, 1, BAD), message(2, 2, GOOD, "2"), blank(1, 3600)])
