@@ -48,6 +48,8 @@ SENTENCES = {
     "apache-notice": "Licensed under the Apache License, Version 2.0.",
     "apache-header": "Licensed under the Apache License, Version 2.0 (the \"License\");",
     "apache-compliance": "you may not use this file except in compliance with the License.",
+    "apache-title": "Apache License Version 2.0, January 2004",
+    "mpl-title": "Mozilla Public License Version 2.0",
     "mpl-notice": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     "unlicense": "This is free and unencumbered software released into the public domain.",
 }
@@ -63,6 +65,8 @@ RULES = [
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorsement"]),
     ("Apache-2.0", ["apache-notice"]),
     ("Apache-2.0", ["apache-header", "apache-compliance"]),
+    ("Apache-2.0", ["apache-title"]),
+    ("MPL-2.0", ["mpl-title"]),
     ("MPL-2.0", ["mpl-notice"]),
     ("Unlicense", ["unlicense"]),
 ]
@@ -75,6 +79,41 @@ for version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
         SENTENCES[f"CC-{terms}-{version}-notice"] = f"Licensed under CC {terms} {version}."
         RULES.append((f"CC-{terms}-{version}", [f"CC-{terms}-{version}-notice"]))
 
+
+
+def add(licence: str, name: str, sentence: str) -> None:
+    """A sentence that states a licence by itself."""
+    SENTENCES[name] = sentence
+    RULES.append((licence, [name]))
+
+
+# Titles of the full texts, and the notices that these recommend. What comes before "you can" names the program.
+for licence, name, version, date in (
+    ("GPL-1.0", "GNU General Public License", "1", "February 1989"),
+    ("GPL-2.0", "GNU General Public License", "2", "June 1991"),
+    ("GPL-3.0", "GNU General Public License", "3", "29 June 2007"),
+    ("LGPL-2.0", "GNU Library General Public License", "2", "June 1991"),
+    ("LGPL-2.1", "GNU Lesser General Public License", "2.1", "February 1999"),
+    ("LGPL-3.0", "GNU Lesser General Public License", "3", "29 June 2007"),
+    ("AGPL-3.0", "GNU Affero General Public License", "3", "19 November 2007"),
+):
+    terms, publisher = f"you can redistribute it and/or modify it under the terms of the {name}", "as published by the Free Software Foundation"
+    add(licence, f"{licence}-title", f"{name} Version {version}, {date}")
+    add(licence, f"{licence}-or-later", f"{terms} {publisher}, either version {version} of the License, or (at your option) any later version.")
+    add(licence, f"{licence}-only", f"{terms} {publisher}, version {version} of the License.")
+    add(licence, f"{licence}-only-short", f"{terms} {publisher}, version {version}.")
+    add(licence, f"{licence}-only-named", f"{terms} version {version} {publisher}.")
+for version, reach in (("1.0", "Generic"), ("2.0", "Generic"), ("2.5", "Generic"), ("3.0", "Unported"), ("4.0", "International")):
+    for terms in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"):
+        words = {"BY": "Attribution", "SA": "ShareAlike", "NC": "NonCommercial", "ND": "NoDerivatives" if version == "4.0" else "NoDerivs"}
+        licence, name = f"CC-{terms}-{version}", f"Creative Commons {'-'.join(words[t] for t in terms.split('-'))} {version} {reach}"
+        add(licence, f"{licence}-title", f"{name} License")
+        add(licence, f"{licence}-public-title", f"{name} Public License")
+        add(licence, f"{licence}-work-short", f"This work is licensed under CC {terms} {version}.")
+        for article in ("a", "the"):
+            add(licence, f"{licence}-work-{article}", f"This work is licensed under {article} {name} License.")
+            add(licence, f"{licence}-licensed-{article}", f"Licensed under {article} {name} License.")
+
 PARTS = re.compile(r"[^\n]*?(?:[.!?:;](?=\s)|\n|\Z)")
 
 

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from chatsift.llm.components import connected_components
 from chatsift.llm.decontamination import find_passages, is_contaminated
 from chatsift.llm.fm_index import FMIndex
-from chatsift.llm.licences import SENTENCES, find_licences
+from chatsift.llm.licences import SENTENCES, find_licences, known_sentences, licences_of, sentence_names
 from chatsift.llm.packing import ids_checksum, pack_documents
 from chatsift.llm.quality import learn_quality, score_quality
 from chatsift.llm.resharding import block_moves, cheapest_flow, reshard_table, text_bytes
@@ -203,3 +203,28 @@ def test_licences(spark):
     got = {r["doc_id"]: r["licences"] for r in find_licences(documents(spark, rows)).collect()}
     assert got == {1: ["MIT"], 2: ["BSD-3-Clause"], 3: ["BSD-2-Clause"], 4: ["Apache-2.0", "CC-BY-NC-4.0"], 5: [], 6: [], 7: [], 8: []}
     assert find_licences(documents(spark, [])).count() == 0
+
+
+@pytest.mark.parametrize("licence, text", [
+    ("GPL-3.0", "    This program is free software: you can redistribute it and/or modify\n    it under the terms of the GNU General Public License as published by\n"
+                "    the Free Software Foundation, either version 3 of the License, or\n    (at your option) any later version.\n"),
+    ("GPL-2.0", " * Foo is free software; you can redistribute it and/or\n * modify it under the terms of the GNU General Public License\n"
+                " * as published by the Free Software Foundation; either version 2\n * of the License, or (at your option) any later version.\n"),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify\nit under the terms of the GNU General Public License version 2 as\n"
+                "published by the Free Software Foundation.\n"),
+    ("LGPL-2.1", "This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU Lesser General Public\n"
+                 "License as published by the Free Software Foundation; either\nversion 2.1 of the License, or (at your option) any later version.\n"),
+    ("AGPL-3.0", "                    GNU AFFERO GENERAL PUBLIC LICENSE\n                       Version 3, 19 November 2007\n\n Copyright (C) 2007"),
+    ("GPL-3.0", "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Copyright (C) 2007"),
+    ("Apache-2.0", "                                 Apache License\n                           Version 2.0, January 2004\n    http://www.apache.org/licenses/"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0\n==================================\n\n1. Definitions\n"),
+    ("CC-BY-4.0", "This work is licensed under the Creative Commons Attribution 4.0 International License. To view a copy of this license, visit x"),
+    ("CC-BY-NC-ND-3.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivs 3.0 Unported License."),
+    ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International Public License\n"),
+])
+def test_published_notices_and_titles(licence, text):
+    assert licences_of(sentence_names(f"Some words.\n{text}")) == [licence]
+
+
+def test_no_two_licence_sentences_are_the_same():
+    assert len(known_sentences()[0]) == len(SENTENCES)
