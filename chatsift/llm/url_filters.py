@@ -28,6 +28,28 @@ def address_of(url: Column) -> Column:
     return F.when(url.contains("://"), F.concat(host_of(url), path_of(url), query))
 
 
+def without_dots(path: Column) -> Column:
+    """A path from the root with its ``.`` and ``..`` steps taken."""
+    steps = F.split(F.regexp_replace(path, r"/(\.\.?)$", "/$1/"), "/")
+    taken = F.aggregate(steps, F.array().cast("array<string>"), lambda done, step: F.when(step == ".", done).when(
+        step == "..", F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(1)))).otherwise(F.concat(done, F.array(step))))
+    return F.when(path.contains("/."), F.array_join(taken, "/")).otherwise(path)
+
+
+def resolved(target: Column, url: Column) -> Column:
+    """The full URL of a link target on the page at ``url``; null for a relative one if the page has no address, and for mail and scripts."""
+    scheme, site = F.regexp_extract(url, r"(?s)^(.*?:)//", 1), F.regexp_extract(url, r"(?s)^(.*?://[^/?#]*)", 1)
+    path, rest = F.regexp_extract(target, r"(?s)^([^?#]*)", 1), F.regexp_extract(target, r"(?s)^[^?#]*(.*)$", 1)
+    folder = F.concat(F.lit("/"), F.regexp_extract(path_of(url), r"(?s)^/(.*/)?", 1))
+    return (
+        F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), target)
+        .when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:") | ~url.contains("://"), None)
+        .when(target.startswith("//"), F.concat(scheme, target))
+        .when(path == "", F.concat(site, path_of(url), F.when(rest.startswith("?"), rest).otherwise(F.regexp_extract(url, AFTER_SCHEME, 3))))
+        .otherwise(F.concat(site, without_dots(F.when(path.startswith("/"), path).otherwise(F.concat(folder, path))), rest))
+    )
+
+
 def longest_rule(host: Column, path: Column, rules: list[tuple[str, str, str]]) -> Column:
     """The longest rule (verdict, host, path prefix) that fits, as a struct of rule and verdict; null if none does."""
     fits = [
@@ -43,7 +65,8 @@ def stated_links(pages: DataFrame) -> DataFrame:
     canonical = F.regexp_extract("html", r"""(?i)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)""", 1)
     refresh = F.regexp_extract(
         "html", r"""(?i)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\burl\s*=\s*["']?([^"'\s>]+)""", 1)
-    return pages.select("url", F.explode(F.array(canonical, refresh)).alias("target")).where("target != ''")
+    stated = pages.select("url", F.explode(F.array(canonical, refresh)).alias("target")).where("target != ''")
+    return stated.withColumn("target", F.regexp_replace("target", "(?i)&(amp|#38|#x26);", "&"))
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], redirects: DataFrame | None = None) -> DataFrame:
@@ -51,7 +74,7 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], redirects: D
 
     ``rules`` is a policy list of (verdict, host, path prefix); a rule fits its host and all
     subdomains, and the longest that fits decides. Redirects (url, target; from crawl logs)
-    and canonical links in the HTML join addresses into groups of aliases; a group with one
+    and canonical links in the HTML, relative ones too, join addresses into groups of aliases; a group with one
     blocked address is blocked. An address that a rule allows stays allowed whatever its aliases say. All others are allowed.
 
     A null url or one without ``://`` has an empty host and path and no aliases;
@@ -63,6 +86,7 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], redirects: D
     if redirects is not None:
         links = links.unionByName(redirects.select("url", "target"))
     side = lambda c: F.struct(address_of(F.col(c)).alias("address"), longest_rule(host_of(F.col(c)), path_of(F.col(c)), rules)["verdict"].alias("verdict"))
+    links = links.select("url", resolved(F.col("target"), F.col("url")).alias("target"))
     links = links.select(side("url").alias("a"), side("target").alias("b")).where("a.address is not null and b.address is not null")
     links = written(spark, links, "aliases")
 

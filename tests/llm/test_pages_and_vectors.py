@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from chatsift.llm.html_text import extract_main_text, main_text
-from chatsift.llm.url_filters import address_of, judge_urls
+from chatsift.llm.url_filters import address_of, judge_urls, resolved
 from chatsift.llm.vector_search import nearest_by_product
 from chatsift.llm.warc import MAGIC, archive_pages, own_records, parsed, read_archives, record, write_archives
 
@@ -80,6 +80,25 @@ def test_blocks_reach_aliases_but_not_allowed_addresses(spark):
     assert judge_urls(pages(spark, []), rules).count() == 0
 
 
+def test_blocks_reach_pages_with_relative_links(spark):
+    rows = [
+        (1, "http://a.com/old", '<meta http-equiv=refresh content="0; url=/en/x">'), (2, "http://b.com/old", '<link rel=canonical href="//a.com/en/y">'),
+        (3, "http://c.com/", '<link rel="canonical" href="http://a.com/q?x=1&amp;y=2">'), (4, "http://a.com/q?x=1&y=2", '<link rel=canonical href="en/z">'),
+        (5, "http://a.com/fr/x", '<link rel=canonical href="y">'),
+    ]
+    moved = spark.createDataFrame([("http://a.com/moved/", "../en/x")], "url string, target string")
+    got = judge_urls(pages(spark, [*rows, (6, "http://a.com/moved/", None)]), [("block", "a.com", "/en/")], moved).collect()
+    assert {r["page_id"]: r["verdict"] for r in got} == {1: "block", 2: "block", 3: "block", 4: "block", 5: "allow", 6: "block"}
+
+
+def test_targets_resolve_as_in_browsers(spark):
+    base = "http://a.b/c/d?q=1"
+    targets = ["g", "./g", "g/", "/g", "//g/h", "?y", "#s", "../g", "../../../g", "..", "g?y=../x", "/g?next=http://x/", "https://x/y", "mailto:a@b"]
+    got = [r[0] for r in spark.createDataFrame([(t,) for t in targets], "t string").select(resolved(F.col("t"), F.lit(base))).collect()]
+    assert got == ["http://a.b/c/g", "http://a.b/c/g", "http://a.b/c/g/", "http://a.b/g", "http://g/h", "http://a.b/c/d?y", base, "http://a.b/g",
+                   "http://a.b/g", "http://a.b/", "http://a.b/c/g?y=../x", "http://a.b/g?next=http://x/", "https://x/y", None]
+
+
 def test_address_drops_tracking_only(spark):
     urls = ["http://A.b/C?utm_source=x&page=2&ref=y#z", "https://a.b/C?page=2", "a.b", None]
     got = [r[0] for r in spark.createDataFrame([(u,) for u in urls], "url string").select(address_of(F.col("url"))).collect()]
