@@ -24,9 +24,13 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, base: str) -> DataFram
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    groups = simhash.near_duplicate_groups(docs)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """The document with the smallest id of each group of near copies; exactly one row, also among equal and null ids."""
+    rows = written(spark, docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    groups = simhash.near_duplicate_groups(rows, "_row").select("_row", "component_id")
+    grouped = written(spark, groups.join(rows.select("_row", "doc_id"), "_row"), "copies")
+    first = grouped.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first"))
+    others = grouped.select("_row").join(first.select("first._row"), "_row", "left_anti")
+    return rows.join(others, "_row", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

@@ -11,6 +11,7 @@ from chatsift.llm.html_text import extract_main_text, main_text
 from chatsift.llm.url_filters import address_of, judge_urls, resolved
 from chatsift.llm.vector_search import nearest_by_product
 from chatsift.llm.warc import MAGIC, archive_pages, own_records, parsed, read_archives, record, write_archives
+from tests.llm.odd_rows import SENTENCE, documents
 
 PAGES = "page_id long, url string, html string, text int, verdict int, first int"
 
@@ -152,3 +153,10 @@ def test_pipeline_passes_documents_on(spark, tiny):
         left = after
     packed = corpus_pipeline.STAGES[-1][1](spark, left, tiny)
     assert {r[0] for r in packed.select("doc_id").collect()} == {r[0] for r in left.select("doc_id").collect()}
+
+
+def test_one_row_of_each_group_stays(spark, tiny):
+    other, third = "Nothing here is like the rest of them at all.", "Rain fell on seven quiet towns by the sea last week."
+    rows = [(7, SENTENCE, "a"), (7, SENTENCE, "a"), (None, SENTENCE, "a"), (9, SENTENCE, "b"), (9, other, "b"), (None, third, "c"), (None, third, "c")]
+    left = corpus_pipeline.keep_one_of_each_group(spark, documents(spark, rows), tiny)
+    assert sorted((r["text"], r["doc_id"]) for r in left.collect()) == sorted([(SENTENCE, 7), (other, 9), (third, None)])
