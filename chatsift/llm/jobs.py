@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatsift.llm import decontamination, html_text, licences, packing, quality, resharding, simhash, url_filters, vector_search, warc
+from chatsift.llm import (
+    decontamination, filter_audit, hard_negatives, html_text, licences, packing, quality, resharding, simhash, text_rules, url_filters, vector_search, warc,
+)
 from chatsift.sources.tables import read_table, table_path
 
 SHARDS = 8
@@ -85,3 +87,20 @@ def judge_page_urls(spark: SparkSession, base: str) -> DataFrame:
 def extract_page_texts(spark: SparkSession, base: str) -> DataFrame:
     """The main text of each page."""
     return html_text.extract_main_text(read_table(spark, base, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def audit_text_filters(spark: SparkSession, base: str) -> DataFrame:
+    """What does each text filter remove in each source, whatever the order of the filters?"""
+    return filter_audit.audit_filters(read_table(spark, base, "documents"), read_table(spark, base, "labels"))
+
+
+def judge_document_texts(spark: SparkSession, base: str) -> DataFrame:
+    """Which documents read like texts of their language?"""
+    return text_rules.judge_texts(read_table(spark, base, "documents"))
+
+
+def mine_embedding_negatives(spark: SparkSession, base: str) -> DataFrame:
+    """Which vectors of other labels are hard to tell from each anchor's positives (ids divisible by 50)?"""
+    mislabelled = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read_table(spark, base, "embeddings").withColumn("label", mislabelled)
+    return hard_negatives.mine_hard_negatives(vectors, F.col("vec_id") % 50 == 0)

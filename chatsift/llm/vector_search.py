@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LEAF = 256
@@ -90,13 +91,13 @@ def best_matches(
     return row, ids[row, place], best[row, place]
 
 
-def scaled_vectors(vectors: DataFrame, id_column: str, vector_column: str, scale: int) -> DataFrame:
-    """Ids and whole-number vectors (each component times ``scale``, rounded down); broken vectors are left out."""
+def scaled_vectors(vectors: DataFrame, id_column: str, vector_column: str, scale: int, keep: Sequence[Column] = ()) -> DataFrame:
+    """Ids, ``keep`` and whole-number vectors (each component times ``scale``, rounded down); broken vectors are left out."""
     parts = F.col(vector_column).cast("array<double>")
     sound = F.col(id_column).isNotNull() & (F.size(vector_column) > 0) & F.forall(
         parts, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
     return vectors.where(F.coalesce(sound, F.lit(False))).select(
-        F.col(id_column).cast("long").alias("vec_id"), F.transform(parts, lambda x: F.floor(x * scale).cast("double")).alias("parts"))
+        F.col(id_column).cast("long").alias("vec_id"), *keep, F.transform(parts, lambda x: F.floor(x * scale).cast("double")).alias("parts"))
 
 
 def nearest_by_product(
