@@ -8,10 +8,11 @@ from chatsift.functions.timing import DEFAULT_BATCH_SECONDS
 from chatsift.jobs.lexicon_jobs import lexicon_for
 from chatsift.plans.replay import ReplayOutputs, run_replay
 from chatsift.session import build_session
-from chatsift.sinks.targets import Folder, KafkaTopic, SearchIndex
+from chatsift.sinks.targets import KafkaTopic, SearchIndex
 from chatsift.sources.stream import kafka_message_stream
 from chatsift.sources.tables import read_feed
 from chatsift.streaming.moderation import StreamOutputs, start_moderation_stream
+from chatsift.streaming.windows import SETTLE_SECONDS
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -30,12 +31,12 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--topic", default="chat-messages")
     s.add_argument("--starting-offsets", default="latest")
     s.add_argument("--actions-topic", default="chat-actions")
-    s.add_argument("--index-nodes", help="search nodes; without it documents go to --out/documents")
+    s.add_argument("--index-nodes", help="search nodes; documents are kept in --out in any case")
     s.add_argument("--index", default="chat")
     s.add_argument("--checkpoint", required=True)
     s.add_argument("--out", required=True, help="folder for the quarantine, the decisions and the log")
     s.add_argument("--trigger-seconds", type=int, default=DEFAULT_BATCH_SECONDS)
-    s.add_argument("--settle", default="15 seconds", help="how long after its end a window waits for records before it is first decided")
+    s.add_argument("--settle", type=int, default=SETTLE_SECONDS, help="seconds after its end that a window waits for records before it is first decided")
     s.add_argument("--preview", action="store_true", help="print 20-row previews of scores and decisions")
     return p
 
@@ -49,7 +50,7 @@ def main(argv: list[str] | None = None) -> None:
                    seconds=args.batch_seconds, preview=args.preview)
         return
     source = kafka_message_stream(spark, args.servers, args.topic, args.starting_offsets)
-    index = SearchIndex(args.index_nodes, args.index) if args.index_nodes else Folder(f"{args.out}/documents", args.index)
+    index = SearchIndex(args.index_nodes, args.index) if args.index_nodes else None
     outputs = StreamOutputs(args.out, actions=KafkaTopic(args.servers, args.actions_topic), index=index)
     query = start_moderation_stream(source, lexicon, outputs, args.checkpoint, trigger_seconds=args.trigger_seconds,
                                     settle=args.settle, preview=args.preview)

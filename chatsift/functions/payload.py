@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chatsift.schemas import PAYLOAD
+from chatsift.schemas import MESSAGE_FIELDS, PAYLOAD
 
 BLANK = "blank"
 REJECTED = "rejected"
@@ -29,10 +29,21 @@ DECODED = "decoded"
 # JSON white space: space, tab, line feed, carriage return.
 _BLANK_TEXT = r"\A[ \t\n\r]*\z"
 
+# A message field whose value is a number with a fraction or an exponent.
+_FRACTION = rf"""("(?:{'|'.join(MESSAGE_FIELDS)})"[ \t\n\r]*:[ \t\n\r]*)(-?\d+(?:\.\d+(?:[eE][+-]?\d+)?|[eE][+-]?\d+))(?![\w.+-])"""
+
 
 def parse_payload(payload: Column) -> Column:
-    """``array<struct<platform,userId,message,groupId>>``; null when not decodable."""
-    return F.from_json(payload, PAYLOAD, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    """``array<struct<platform,userId,message,groupId>>``; null when not decodable.
+
+    Parsing rewrites numbers with a fraction or an exponent (``1.10`` as ``1.1``). In the few payloads that have one in a message field,
+    fields that are such numbers come from a second parse, in which they are quoted. Objects and arrays keep theirs from the first.
+    """
+    parse = lambda text: F.from_json(text, PAYLOAD, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    pick = lambda own, quoted: F.when(own.rlike(r"\A[{\[]"), own).otherwise(quoted)
+    both = F.zip_with(parse(payload), parse(F.regexp_replace(payload, _FRACTION, '$1"$2"')), lambda own, quoted: F.when(
+        own.isNotNull(), F.struct(*[pick(own[f], quoted[f]).alias(f) for f in MESSAGE_FIELDS])))
+    return F.when(payload.rlike(_FRACTION), both).otherwise(parse(payload))
 
 
 def payload_state(payload: Column, parsed: Column) -> Column:

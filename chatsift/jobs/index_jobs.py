@@ -10,8 +10,8 @@ from chatsift.functions.encode import action_json_of_row, scored_json_of_row
 from chatsift.jobs.lexicon_jobs import lexicon_for
 from chatsift.operators import moderation as mod
 from chatsift.operators.index_docs import dedupe_index_documents, with_batch_ts
-from chatsift.operators.scoring import score_messages, spread_for_scoring
-from chatsift.sources.tables import read_index_documents
+from chatsift.operators.scoring import dealt, score_messages
+from chatsift.sources.tables import read_index_documents, tasks_for
 
 SCOPE = "batch_ts"
 IDS = ("doc_id",)
@@ -56,9 +56,8 @@ def flagged_users(spark: SparkSession, base: str) -> DataFrame:
 
 def review_bans(spark: SparkSession, base: str) -> DataFrame:
     """Whose bans stand, fall or are new once messages are scored again with the current word lists?"""
-    docs = _docs(spark, base)
-    again = score_messages(
-        spread_for_scoring(docs.withColumnsRenamed({"positivity": "old_positivity", "negativity": "old_negativity"})), lexicon_for(spark, base), "message", "full")
+    docs = _docs(spark, base).withColumnsRenamed({"positivity": "old_positivity", "negativity": "old_negativity"})
+    again = score_messages(dealt(docs, tasks_for(docs)), lexicon_for(spark, base), "message", "full")
     return mod.review_bans(again, SCOPE)
 
 

@@ -12,7 +12,7 @@ from chatsift.jobs import index_jobs
 from chatsift.jobs.feed_jobs import scored_messages
 from chatsift.jobs.lexicon_jobs import lexicon_for
 from chatsift.functions.encode import scored_json_of_row
-from chatsift.plans.replay import ReplayOutputs, replay_actions, replay_scored, run_replay
+from chatsift.plans.replay import ReplayOutputs, replay_actions, replay_documents, run_replay
 from chatsift.schemas import MESSAGE_KEY
 from chatsift.session import new_run_folder
 from chatsift.sinks.actions import read_actions, write_actions
@@ -43,8 +43,8 @@ def moderation_replay(spark: SparkSession, base: str) -> DataFrame:
 
 
 def moderation_replay_documents(spark: SparkSession, base: str) -> DataFrame:
-    """The whole job over the stored feed; returns the messages it indexed, with their keys."""
-    return replay_scored(spark, _replayed(spark, base))
+    """The whole job over the stored feed; returns the search-index documents it wrote, with their message keys."""
+    return replay_documents(spark, _replayed(spark, base))
 
 
 def _replayed(spark: SparkSession, base: str) -> ReplayOutputs:

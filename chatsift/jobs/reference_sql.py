@@ -109,3 +109,17 @@ SELECT payload AS value FROM chat_feed
 DEDUPE_FEED_RECORDS = """
 SELECT DISTINCT kafka_partition, kafka_offset, record_key, payload, broker_ts FROM chat_feed
 """
+
+# Runs of offsets without a record, with the 15-second arrival batches of the records on either side.
+ARCHIVE_GAPS = """
+WITH placed AS (
+  SELECT kafka_partition, kafka_offset, min(time_bucket(INTERVAL '15 seconds', broker_ts, TIMESTAMPTZ '1970-01-01 00:00:00+00')) AS batch
+  FROM chat_feed GROUP BY ALL
+), neighbours AS (
+  SELECT *, lag(kafka_offset) OVER w AS before, lag(batch) OVER w AS batch_before
+  FROM placed WINDOW w AS (PARTITION BY kafka_partition ORDER BY kafka_offset)
+)
+SELECT kafka_partition, before + 1 AS first_missing, kafka_offset - 1 AS last_missing, kafka_offset - before - 1 AS n_missing,
+       batch_before, batch AS batch_after
+FROM neighbours WHERE kafka_offset > before + 1
+"""

@@ -9,18 +9,20 @@ aggregation before the shuffle, so a hot user or a hot chat costs one partial
 row per task, not one task holding all its rows. The means are joined back to
 each message's routing fields on (batch, user); rows without a user id are
 removed before any shuffle (they are never banned and would form one large
-null group). Adaptive execution turns the join into a broadcast when the means
-turn out small and splits skewed join partitions otherwise.
+null group). The means are written first. So Spark knows their size and broadcasts them
+when they are small, and otherwise can split the messages of a hot user over
+several tasks, which it does not do when both sides come from one aggregate.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatsift.schemas import ROUTING_FIELDS
+from chatsift.session import written
 
 BAN = "ban"
 
@@ -91,7 +93,7 @@ def message_user_sentiment(
     """
     scope, key = _as_list(scope), _as_list(key)
     routing = [c for c in ROUTING_FIELDS if c not in key]
-    means = user_means(scored, scope, key).drop("n_messages")
+    means = written(scored.sparkSession, user_means(scored, scope, key).drop("n_messages"), "user-means")
     messages = scored.where(_known(key)).select(*ids, *scope, *key, *routing)
     joined = messages.join(means, scope + key, "inner")
     return joined.select(*ids, *scope, *key, "avg_negativity", "avg_positivity", *routing)
@@ -175,6 +177,52 @@ def ban_rule_accuracy(scored: DataFrame) -> DataFrame:
         "recall", F.try_divide("true_bans", F.col("true_bans") + F.col("missed")))
 
 
+def misleading_words(scored: DataFrame) -> DataFrame:
+    """Per lang, the words that pushed harmless texts over the ban rule, and how many texts of either kind they did so for.
+
+    ``scored`` holds lang, toxic (0 or 1), both scores, and tokens and valences as full scoring leaves them.
+    """
+    hostile = F.filter(F.arrays_zip(F.col("tokens").alias("token"), F.col("valences").alias("valence")), lambda t: t["valence"] < 0)
+    blamed = scored.where("positivity < negativity").select("lang", "toxic", F.explode(F.array_distinct(F.transform(hostile, lambda t: F.lower(t["token"])))).alias("word"))
+    return blamed.groupBy("lang", "word").agg(
+        F.count_if(F.col("toxic") == 0).alias("false_bans"), F.count_if(F.col("toxic") == 1).alias("true_bans")).where("false_bans > 0")
+
+
+def tune_ban_margin(scored: DataFrame) -> DataFrame:
+    """Per lang, the margin (thousandths) by which negativity should exceed positivity for bans to agree best with the labels.
+
+    Only counts by lang and difference of the scores are compared, at most a thousand for each lang: results change only at margins that some
+    text reaches. ``f1`` is the harmonic mean of precision and recall; the smallest of equally good margins is taken.
+    """
+    thousandths = lambda name: F.round(F.col(name).cast("double") * 1000).cast("int")
+    counts = scored.groupBy("lang", F.greatest(F.lit(0), thousandths("negativity") - thousandths("positivity")).alias("margin")).agg(
+        F.count_if(F.col("toxic") == 1).alias("toxic"), F.count_if(F.col("toxic") == 0).alias("harmless"))
+    none = counts.select("lang", F.lit(0).alias("margin"), F.lit(0).cast("long").alias("toxic"), F.lit(0).cast("long").alias("harmless"))
+    counts = counts.unionByName(none.distinct()).groupBy("lang", "margin").agg(F.sum("toxic").alias("toxic"), F.sum("harmless").alias("harmless"))
+    whole = Window.partitionBy("lang")
+    above = whole.orderBy(F.desc("margin")).rowsBetween(Window.unboundedPreceding, -1)
+    outcome = counts.select(
+        "lang", "margin", F.sum(F.col("toxic") + F.col("harmless")).over(whole).alias("n_documents"), F.sum("toxic").over(whole).alias("all_toxic"),
+        F.coalesce(F.sum("toxic").over(above), F.lit(0)).alias("true_bans"), F.coalesce(F.sum("harmless").over(above), F.lit(0)).alias("false_bans"))
+    outcome = outcome.withColumn("missed", F.col("all_toxic") - F.col("true_bans")).withColumn(
+        "f1", 2 * F.col("true_bans") / F.nullif(2 * F.col("true_bans") + F.col("false_bans") + F.col("missed"), F.lit(0)))
+    best = F.struct("f1", -F.col("margin"), "margin", "true_bans", "false_bans", "missed")
+    tuned = outcome.groupBy("lang").agg(
+        F.first("n_documents").alias("n_documents"), F.max(F.when(F.col("all_toxic") > 0, best)).alias("best"),
+        F.max(F.when((F.col("margin") == 0) & (F.col("all_toxic") > 0), F.col("f1"))).alias("f1_now"))
+    return tuned.select("lang", "n_documents", "best.margin", "best.f1", "f1_now", "best.true_bans", "best.false_bans", "best.missed")
+
+
+def chat_trends(before: DataFrame, now: DataFrame) -> DataFrame:
+    """Per groupId, the share of hostile messages in two tables of scored messages, and how it changed."""
+    both = before.withColumn("new", F.lit(False)).unionByName(now.withColumn("new", F.lit(True)))
+    hostile, new = F.col("positivity") < F.col("negativity"), F.col("new")
+    share = lambda which: F.try_divide(F.count_if(which & hostile), F.count_if(which))
+    return both.groupBy("groupId").agg(
+        F.count_if(~new).alias("n_before"), F.count_if(new).alias("n_now"), share(~new).alias("hostile_before"), share(new).alias("hostile_now")
+    ).withColumn("change", F.col("hostile_now") - F.col("hostile_before"))
+
+
 def repeat_offenders(scored: DataFrame, scope: str = "batch_start") -> DataFrame:
     """Users banned in at least two batches, and how widely.
 

@@ -49,13 +49,12 @@ def score_messages(messages: DataFrame, lexicon: Lexicon, text: str = "message",
     raise ValueError(f"unknown scoring method {method!r}")
 
 
-def spread_for_scoring(df: DataFrame) -> DataFrame:
-    """Deals rows evenly over the session's shuffle partitions before CPU-heavy scoring.
+def dealt(df: DataFrame, tasks: int | None) -> DataFrame:
+    """Rows dealt evenly over so many tasks; as they are if ``tasks`` is None.
 
-    Scoring a text costs far more than moving it, and stored tables can arrive in a few
-    large row groups or with long texts side by side.
+    For small tables that are stored in fewer pieces than the session has task slots, as scoring a text costs far more than moving it.
     """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return df if tasks is None else df.repartition(tasks)
 
 
 def score_texts(
@@ -64,7 +63,10 @@ def score_texts(
     keep: Sequence[str],
     text: str = "text",
     method: str = "basic",
+    tasks: int | None = None,
 ) -> DataFrame:
-    """Scores free text in bulk (whole texts, any length): ``keep`` columns plus both scores."""
-    spread = spread_for_scoring(df.select(*keep, text))
-    return score_messages(spread, lexicon, text, method).select(*keep, "positivity", "negativity")
+    """Scores free text in bulk (whole texts, any length): ``keep`` columns plus both scores.
+
+    Texts are scored where they are read, without a shuffle, unless ``tasks`` says over how many tasks to deal them first.
+    """
+    return score_messages(dealt(df.select(*keep, text), tasks), lexicon, text, method).select(*keep, "positivity", "negativity")

@@ -14,7 +14,7 @@ from chatsift.functions.sentiment import Lexicon
 from chatsift.functions.timing import DEFAULT_BATCH_SECONDS, batch_start
 from chatsift.operators.batches import stamp_processing_time
 from chatsift.operators.decode import classify_records, explode_messages
-from chatsift.operators.scoring import score_messages, spread_for_scoring
+from chatsift.operators.scoring import dealt, score_messages
 from chatsift.schemas import MESSAGE_FIELDS, MESSAGE_KEY
 
 SCORED_COLUMNS = [*MESSAGE_KEY, "batch_start", *MESSAGE_FIELDS, "positivity", "negativity", "timestamp"]
@@ -32,20 +32,10 @@ def score_feed_messages(
     seconds: int = DEFAULT_BATCH_SECONDS,
     clock: Column | None = None,
     method: str = "basic",
+    tasks: int | None = None,
 ) -> DataFrame:
     """The scored message table: key, batch, the four fields, both scores and the
-    processing stamp of the batch."""
-    messages = spread_for_scoring(decoded_messages(classified, seconds))
+    processing stamp of the batch. ``tasks``: see ``dealt``."""
+    messages = dealt(decoded_messages(classified, seconds), tasks)
     scored = score_messages(messages, lexicon, "message", method)
     return stamp_processing_time(scored, clock).select(*SCORED_COLUMNS)
-
-
-def scored_feed(
-    records: DataFrame,
-    lexicon: Lexicon,
-    seconds: int = DEFAULT_BATCH_SECONDS,
-    clock: Column | None = None,
-    method: str = "basic",
-) -> DataFrame:
-    """``score_feed_messages`` straight from de-duplicated records."""
-    return score_feed_messages(classify_records(records), lexicon, seconds, clock, method)

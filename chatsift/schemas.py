@@ -2,9 +2,6 @@
 
 from pyspark.sql.types import (
     ArrayType,
-    BooleanType,
-    DoubleType,
-    FloatType,
     IntegerType,
     LongType,
     StringType,
@@ -40,48 +37,13 @@ FEED_RECORD = StructType(
     ]
 )
 
-# Documents of the search index that scored messages are written to.
-INDEX_DOCUMENT = StructType(
-    [
-        StructField("doc_id", StringType(), True),
-        StructField("platform", StringType(), True),
-        StructField("userId", StringType(), True),
-        StructField("message", StringType(), True),
-        StructField("groupId", StringType(), True),
-        StructField("positivity", FloatType(), True),
-        StructField("negativity", FloatType(), True),
-        StructField("timestamp", TimestampType(), True),
-    ]
-)
-
-LEXICON = StructType(
-    [StructField("token", StringType(), True), StructField("valence", DoubleType(), True)]
-)
-
-LEXICON_RULES = StructType(
-    [
-        StructField("phrase", StringType(), True),
-        StructField("kind", StringType(), True),
-        StructField("valence", DoubleType(), True),
-    ]
-)
-
-SCORES = StructType(
-    [StructField("positivity", FloatType(), True), StructField("negativity", FloatType(), True)]
-)
-
 __all__ = [
     "ArrayType",
-    "BooleanType",
     "FEED_RECORD",
-    "INDEX_DOCUMENT",
-    "LEXICON",
-    "LEXICON_RULES",
     "MESSAGE",
     "MESSAGE_FIELDS",
     "MESSAGE_KEY",
     "PAYLOAD",
     "RECORD_KEY",
     "ROUTING_FIELDS",
-    "SCORES",
 ]

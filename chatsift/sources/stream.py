@@ -63,6 +63,14 @@ def file_message_stream(spark: SparkSession, path: str, max_files_per_trigger: i
     )
 
 
+def heartbeats(spark: SparkSession) -> DataFrame:
+    """One row without a record for each trigger, so that a query has something to do when nothing arrives."""
+    beats = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).option("numPartitions", 1).load()
+    types = {"key": "string", "value": "string", "partition": "int", "offset": "bigint", "timestamp": "timestamp"}
+    # Taken from the row, not written as constants, as the source would be optimised away.
+    return beats.select(*[F.when(F.col("value") < 0, F.lit(None)).cast(kind).alias(name) for name, kind in types.items()])
+
+
 def as_feed_records(stream: DataFrame) -> DataFrame:
     """Kafka-style columns renamed to the archive's record columns."""
     return stream.select(

@@ -18,6 +18,17 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def tasks_for(table: DataFrame) -> int | None:
+    """Over how many tasks to deal the rows of a stored ``table`` before heavy work on them.
+
+    None if it is stored in at least as many pieces as the session has task slots: then rows are worked on where they are read.
+    """
+    spark = table.sparkSession
+    if table.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism:
+        return None
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def read_feed(spark: SparkSession, base: str) -> DataFrame:
     """The archived records of the chat message topic (``chat_feed``)."""
     return read_table(spark, base, "chat_feed").select(

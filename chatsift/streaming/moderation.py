@@ -2,12 +2,12 @@
 
 Records are held back until their 15-second arrival window has closed; then the whole
 window is decoded, scored, decided and written out inside ``foreachBatch``. So
-decisions never depend on where micro-batches end or on when the job was stopped. A record that
-comes after its window has closed has that window decided again, with all its records.
-Records and open windows are kept below the output root, offsets and finished micro-batches in the
-checkpoint; a restart resumes there, never at the latest offset.
+decisions never depend on where micro-batches end or on when the job was stopped. A heartbeat beside the
+source makes a micro-batch every 15 seconds, so that windows close by the clock, also when nobody writes any more. A record that
+comes after its window has closed has that window decided again, with all its records (see ``windows``).
+Offsets and finished micro-batches are kept in the checkpoint; a restart resumes there, never at the latest offset.
 
-Folder outputs hold one sub-folder per micro-batch id (``epoch=N``), replaced
+Output tables hold one sub-folder per micro-batch id (``epoch=N``), replaced
 when that micro-batch is redone after a failure, so each micro-batch's output
 appears exactly once. Network sinks are at-least-once.
 """
@@ -25,91 +25,45 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chatsift.functions.encode import action_json_of_row, scored_json_of_row
 from chatsift.functions.sentiment import Lexicon
-from chatsift.functions.timing import DEFAULT_BATCH_SECONDS, batch_start
+from chatsift.functions.timing import DEFAULT_BATCH_SECONDS
 from chatsift.operators.decode import classify_records, rejected_payloads
 from chatsift.operators.moderation import ban_actions, flag_log_line, message_user_sentiment, negative_on_balance
-from chatsift.plans.feed import SCORED_COLUMNS, score_feed_messages
-from chatsift.plans.replay import ACTION_ROW_COLUMNS, KEY_SCHEMA, SCORED_SCHEMA
-from chatsift.schemas import MESSAGE_KEY
+from chatsift.plans.feed import score_feed_messages
+from chatsift.plans.replay import KEY_SCHEMA, LINE_COLUMNS, LINE_SCHEMA, parsed_actions, parsed_documents
+from chatsift.schemas import MESSAGE_KEY, RECORD_KEY
 from chatsift.sinks.actions import write_actions
 from chatsift.sinks.preview import show_preview
 from chatsift.sinks.runs import read_or_empty
 from chatsift.sinks.search_index import write_documents
-from chatsift.sinks.targets import Folder, KafkaTopic, SearchIndex
-from chatsift.sources.stream import KAFKA_COLUMNS, as_feed_records
+from chatsift.sinks.targets import KafkaTopic, SearchIndex
+from chatsift.sources.stream import as_feed_records, heartbeats
+from chatsift.streaming.windows import SETTLE_SECONDS, STATE, windows_to_decide
 
 DECISION_COLUMNS = [*MESSAGE_KEY, "batch_start", "userId", "avg_negativity", "avg_positivity", "platform", "groupId", "log_line"]
 DECISION_SCHEMA = (
     f"{KEY_SCHEMA}, userId string, avg_negativity double, avg_positivity double, platform string, groupId string, log_line string"
 )
 
-RECORD_KEY = ["kafka_partition", "kafka_offset"]
-RECORD_SCHEMA = "key string, value string, partition int, offset bigint, timestamp timestamp, batch_start timestamp"
-WINDOW_SCHEMA = "batch_start timestamp, newest timestamp, since int, due boolean"
+WRITTEN_SCHEMA = "batch_start timestamp, n_messages bigint, n_actions bigint, written_at timestamp, epoch int"
 
 
 @dataclass(frozen=True)
 class StreamOutputs:
-    """Where the stream writes. ``root`` holds the quarantine, the decision rows and the log."""
+    """Where the stream writes.
+
+    ``root`` holds the tables: quarantine, decisions, log, and each JSON line of both outputs with its message key. A topic and
+    an index get those lines as well.
+    """
 
     root: str
-    actions: KafkaTopic | Folder | None = None
-    index: SearchIndex | Folder | None = None
+    actions: KafkaTopic | None = None
+    index: SearchIndex | None = None
     write_actions: bool = True
     write_documents: bool = True
-    keep_documents_table: bool = False
 
     def epoch_folder(self, name: str, epoch_id: int) -> str:
         return f"{self.root}/{name}/epoch={epoch_id}"
 
-    def action_target(self) -> KafkaTopic | Folder:
-        return self.actions or Folder(f"{self.root}/actions")
-
-    def index_target(self) -> SearchIndex | Folder:
-        return self.index or Folder(f"{self.root}/documents")
-
-
-def _per_epoch(target, epoch_id: int):
-    if isinstance(target, Folder):
-        return Folder(f"{target.path}/epoch={epoch_id}", target.name)
-    return target
-
-
-def windows_to_decide(arrived: DataFrame, epoch_id: int, root: str, seconds: int = DEFAULT_BATCH_SECONDS, settle: str = "15 seconds") -> DataFrame:
-    """All records of each arrival window that this micro-batch closes, or that it brings late records for.
-
-    A window closes when a record arrives that is ``settle`` later than its end. Every record is
-    kept in ``root``/records, by hour, so that a closed window can be decided again, however late a record of it comes;
-    ``decided`` marks the records that an earlier decision has covered. Records that are delivered twice
-    share their arrival time and count once.
-    """
-    spark, kept, windows = arrived.sparkSession, f"{root}/records", f"{root}/windows/epoch="
-    hour = F.floor(F.unix_seconds("batch_start") / 3600)
-    own = arrived.select(*KAFKA_COLUMNS, batch_start(F.col("timestamp"), seconds).alias("batch_start")).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        own.withColumns({"hour": hour, "epoch": F.lit(epoch_id)}).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic").partitionBy("hour", "epoch").parquet(kept)
-        still_open = read_or_empty(spark, f"{windows}{epoch_id - 1}", WINDOW_SCHEMA).where("not due").drop("due")
-        seen = own.groupBy("batch_start").agg(F.max("timestamp").alias("newest"), F.lit(epoch_id).alias("since"))
-        known = still_open.unionByName(seen).groupBy("batch_start").agg(F.max("newest").alias("newest"), F.min("since").alias("since"))
-        newest = known.agg(F.max("newest")).first()[0]
-        end = F.col("batch_start") + F.expr(f"interval {int(seconds)} seconds") + F.expr(f"interval {settle}")
-        known.withColumn("due", F.coalesce(end <= F.lit(newest), F.lit(False))).write.mode("overwrite").parquet(f"{windows}{epoch_id}")
-    finally:
-        own.unpersist()
-    due = spark.read.schema(WINDOW_SCHEMA).parquet(f"{windows}{epoch_id}").where("due").select("batch_start", "since")
-    # A window that was not open before this micro-batch is new or was closed long ago.
-    first = F.when(F.col("since") < epoch_id, F.col("since")).otherwise(0)
-    hours, since = due.agg(F.collect_set(hour), F.min(first)).first()
-    if not hours:
-        return spark.createDataFrame([], f"{RECORD_SCHEMA}, decided boolean").select(*KAFKA_COLUMNS, "decided")
-    records = spark.read.option("basePath", kept).schema(f"{RECORD_SCHEMA}, hour bigint, epoch int").parquet(*[f"{kept}/hour={h}" for h in sorted(hours)])
-    decided = (F.col("since") == epoch_id) & (F.col("epoch") < epoch_id)
-    held = records.where(F.col("epoch") >= since).join(due, "batch_start").groupBy("batch_start", "partition", "offset")
-    return held.agg(
-        *[F.first(c).alias(c) for c in ("key", "value")], F.min("timestamp").alias("timestamp"), F.max(decided).alias("decided")
-    ).select(*KAFKA_COLUMNS, "decided")
-
 
 def moderation_handler(
     lexicon: Lexicon,
@@ -131,10 +85,7 @@ def moderation_handler(
         decisions = message_user_sentiment(scored, "batch_start", MESSAGE_KEY).withColumn(
             "log_line", F.when(negative_on_balance(), flag_log_line())).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            earlier = None
-            if "decided" in batch.columns:
-                earlier = as_feed_records(batch.where("decided")).select(*RECORD_KEY)
-                earlier = None if earlier.isEmpty() else earlier
+            earlier = as_feed_records(batch.where("decided")).select(*RECORD_KEY) if "decided" in batch.columns else None
             new = lambda rows: rows if earlier is None else rows.join(earlier, RECORD_KEY, "left_anti").select(*rows.columns)
             rejects = new(rejected_payloads(classified))
             if not rejects.isEmpty():
@@ -151,13 +102,18 @@ def moderation_handler(
                 flagged = flagged.join(before.where(negative_on_balance()).select(*MESSAGE_KEY), MESSAGE_KEY, "left_anti").select(*flagged.columns)
             flagged.select(F.col("log_line").alias("value")).write.mode("overwrite").text(outputs.epoch_folder("flag_log", epoch_id))
             if outputs.write_actions:
-                actions = ban_actions(flagged, MESSAGE_KEY, "batch_start").select(action_json_of_row().alias("value"))
-                write_actions(actions, _per_epoch(outputs.action_target(), epoch_id))
-            if outputs.keep_documents_table:
-                new(scored).write.mode("overwrite").parquet(outputs.epoch_folder("scored", epoch_id))
+                lines = ban_actions(flagged, MESSAGE_KEY, "batch_start").select(*LINE_COLUMNS, action_json_of_row().alias("value"))
+                lines.write.mode("overwrite").parquet(outputs.epoch_folder("actions", epoch_id))
+                if outputs.actions:
+                    write_actions(lines, outputs.actions)
             if outputs.write_documents:
-                documents = new(scored).select(scored_json_of_row().alias("document"))
-                write_documents(documents, _per_epoch(outputs.index_target(), epoch_id))
+                lines = new(scored).select(*LINE_COLUMNS, scored_json_of_row().alias("value"))
+                lines.write.mode("overwrite").parquet(outputs.epoch_folder("documents", epoch_id))
+                if outputs.index:
+                    write_documents(lines.withColumnRenamed("value", "document"), outputs.index)
+            actions = decisions.groupBy("batch_start").agg(F.count("log_line").alias("n_actions"))
+            scored.groupBy("batch_start").agg(F.count("*").alias("n_messages")).join(actions, "batch_start", "left").fillna(0, ["n_actions"]).withColumn(
+                "written_at", F.lit(dt.datetime.now(dt.timezone.utc))).write.mode("overwrite").parquet(outputs.epoch_folder("written", epoch_id))
         finally:
             for table in (decisions, scored, classified):
                 table.unpersist()
@@ -175,21 +131,24 @@ def start_moderation_stream(
     seconds: int = DEFAULT_BATCH_SECONDS,
     handler: Callable[[DataFrame, int], None] | None = None,
     query_name: str | None = None,
-    settle: str = "15 seconds",
+    settle: int = SETTLE_SECONDS,
     preview: bool = False,
 ) -> StreamingQuery:
     """Starts the moderation query on a Kafka-style record stream.
 
-    ``available_now`` processes what is there and stops (for backfills and
-    tests), holding back windows that later records may still join; otherwise the query triggers every ``trigger_seconds``.
-    ``settle`` is how long a window waits for its records before it is first decided (see ``windows_to_decide``).
+    The query triggers every ``trigger_seconds``, also when nothing has arrived. ``available_now`` processes what is there and
+    stops (for backfills and tests), holding back windows that later records may still join; if nothing new is there, all windows that
+    have ended by the clock are decided. ``settle`` is how many seconds after its end a window waits for its records before it is first decided
+    (see ``windows_to_decide``).
     """
     handle = handler or moderation_handler(lexicon, outputs, seconds, preview)
 
     def decide(arrived: DataFrame, epoch_id: int) -> None:
-        handle(windows_to_decide(arrived, epoch_id, outputs.root, seconds, settle), epoch_id)
+        records = windows_to_decide(arrived, epoch_id, outputs.root, seconds, settle)
+        if records is not None:
+            handle(records, epoch_id)
 
-    writer = source.writeStream.foreachBatch(decide).option("checkpointLocation", checkpoint)
+    writer = source.unionByName(heartbeats(source.sparkSession)).writeStream.foreachBatch(decide).option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
     if available_now:
@@ -201,17 +160,29 @@ def start_moderation_stream(
 
 def stream_decisions(spark: SparkSession, outputs: StreamOutputs) -> DataFrame:
     """The decision rows in force, those of each window's last decision; flagged ones have a log line."""
-    rows = read_or_empty(spark, f"{outputs.root}/decisions", f"{DECISION_SCHEMA}, epoch int")
+    return _last_decided(read_or_empty(spark, f"{outputs.root}/decisions", f"{DECISION_SCHEMA}, epoch int")).select(*DECISION_COLUMNS)
+
+
+def _last_decided(rows: DataFrame) -> DataFrame:
     last = rows.groupBy("batch_start").agg(F.max("epoch").alias("epoch"))
-    return rows.join(last, ["batch_start", "epoch"]).select(*DECISION_COLUMNS)
+    return rows.join(last, ["batch_start", "epoch"])
 
 
 def stream_actions(spark: SparkSession, outputs: StreamOutputs) -> DataFrame:
-    """All actions by the decisions in force, with each action's message key."""
-    flagged = stream_decisions(spark, outputs).where("log_line is not null")
-    return ban_actions(flagged, MESSAGE_KEY, "batch_start").select(*ACTION_ROW_COLUMNS)
+    """The actions written, parsed from their JSON lines; those that a window's later decision has lifted are left out."""
+    lines = read_or_empty(spark, f"{outputs.root}/actions", LINE_SCHEMA)
+    flagged = stream_decisions(spark, outputs).where("log_line is not null").select(*MESSAGE_KEY)
+    return parsed_actions(lines.join(flagged, MESSAGE_KEY, "left_semi"))
+
+
+def stream_documents(spark: SparkSession, outputs: StreamOutputs) -> DataFrame:
+    """All scored messages that the stream has indexed, parsed from their JSON lines."""
+    return parsed_documents(read_or_empty(spark, f"{outputs.root}/documents", LINE_SCHEMA))
 
 
-def stream_scored(spark: SparkSession, outputs: StreamOutputs) -> DataFrame:
-    """All scored messages the stream has indexed (needs ``keep_documents_table``)."""
-    return read_or_empty(spark, f"{outputs.root}/scored", SCORED_SCHEMA).select(*SCORED_COLUMNS)
+def decision_delays(spark: SparkSession, outputs: StreamOutputs) -> DataFrame:
+    """Per window with messages: how many, how many actions, when all its records had been read, and when its last decision was written."""
+    decided = _last_decided(read_or_empty(spark, f"{outputs.root}/written", WRITTEN_SCHEMA))
+    windows = read_or_empty(spark, f"{outputs.root}/windows", f"{STATE}, epoch int").where("due")
+    return decided.join(windows.select("batch_start", "epoch", F.timestamp_micros("received").alias("received_at")), ["batch_start", "epoch"]).select(
+        "batch_start", "n_messages", "n_actions", "received_at", "written_at")

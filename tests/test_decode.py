@@ -40,6 +40,17 @@ def test_nested_message_kept_as_json_text(spark):
     assert json.loads(msgs[0].message) == {"text": "hi", "entities": [1]}
 
 
+def test_numbers_keep_their_text(spark):
+    payloads = [
+        '{"userId":1.10,"groupId": -1e3,"message":"cost: 1.10"}', '[{"userId":1.0},{"userId":12345678901234567890,"groupId":-0.50E+2}]',
+        '{"userId":2.50,"message":{"userId":1.10,"text":"\\"userId\\":1.10"}}', '{"message":"{\\"userId\\":1.10}","groupId":1.10}', '[{"userId":1.10},null]',
+    ]
+    got = sorted((m.kafka_offset, m.item, m.userId, m.groupId) for m in decode.decode_json_messages(_records(spark, payloads)).collect())
+    assert got == [(0, 0, "1.10", "-1e3"), (1, 0, "1.0", None), (1, 1, "12345678901234567890", "-0.50E+2"), (2, 0, "2.50", None), (3, 0, None, "1.10")]
+    texts = {m.kafka_offset: m.message for m in decode.decode_json_messages(_records(spark, payloads)).where("item = 0").collect()}
+    assert texts[0] == "cost: 1.10" and json.loads(texts[2]) == {"userId": 1.1, "text": '"userId":1.10'} and texts[3] == '{"userId":1.10}'
+
+
 def test_blank_and_rejected_payloads(spark):
     records = _records(spark, BLANK + REJECTED)
     states = {r.kafka_offset: r.payload_state for r in decode.classify_records(records).collect()}

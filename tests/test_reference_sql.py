@@ -23,6 +23,7 @@ JOBS = {
     "LOAD_LEXICON_RULES": lexicon_jobs.load_lexicon_rules,
     "EXTRACT_PAYLOAD": feed_jobs.extract_payload,
     "DEDUPE_FEED_RECORDS": feed_jobs.dedupe_feed_records,
+    "ARCHIVE_GAPS": feed_jobs.archive_gaps,
 }
 
 

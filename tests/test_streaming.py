@@ -12,7 +12,7 @@ from pyspark.sql.utils import StreamingQueryException
 from chatsift.functions.sentiment import Lexicon
 from chatsift.jobs.lexicon_jobs import lexicon_for
 from chatsift.plans.replay import (
-    ReplayOutputs, replay_actions, replay_lines, replay_log, replay_rejected, replay_scored, run_replay,
+    LINE_SCHEMA, ReplayOutputs, replay_actions, replay_documents, replay_lines, replay_log, replay_rejected, run_replay,
 )
 from chatsift.sinks.actions import read_actions, write_actions
 from chatsift.sinks.folders import read_lines, write_lines_by_batch
@@ -20,8 +20,9 @@ from chatsift.sinks.search_index import read_documents, write_documents
 from chatsift.sinks.targets import Folder
 from chatsift.sources.stream import file_message_stream
 from chatsift.sources.tables import read_feed
+from chatsift.streaming import windows
 from chatsift.streaming.moderation import (
-    StreamOutputs, moderation_handler, start_moderation_stream, stream_actions, stream_decisions, stream_scored,
+    StreamOutputs, decision_delays, moderation_handler, start_moderation_stream, stream_actions, stream_decisions, stream_documents,
 )
 from tests.lexicon_fixture import LEXICON
 
@@ -45,9 +46,9 @@ def arrive(spark, src, rows):
     spark.createDataFrame(rows, FEED).coalesce(1).write.mode("append").parquet(src)
 
 
-def stream(spark, src, lexicon, outputs, checkpoint):
+def stream(spark, src, lexicon, outputs, checkpoint, **options):
     source = file_message_stream(spark, src, max_files_per_trigger=1)
-    start_moderation_stream(source, lexicon, outputs, checkpoint, available_now=True).awaitTermination()
+    start_moderation_stream(source, lexicon, outputs, checkpoint, available_now=True, **options).awaitTermination()
 
 
 def replay(spark, rows, lexicon, outputs):
@@ -55,67 +56,128 @@ def replay(spark, rows, lexicon, outputs):
     return sorted(replay_actions(spark, outputs).collect())
 
 
+def same_documents(spark, outputs, replayed):
+    drop = lambda df: sorted(df.drop("timestamp").collect())
+    return drop(stream_documents(spark, outputs)) == drop(replay_documents(spark, replayed))
+
+
+def test_a_message_is_decided_although_nobody_writes_afterwards(spark, scratch_dir):
+    src, outputs, seconds = f"{scratch_dir}/in", StreamOutputs(f"{scratch_dir}/out"), 5
+    sent = dt.datetime.now(dt.timezone.utc)
+    row = message(1, 0, BAD)
+    arrive(spark, src, [(*row[:4], sent)])
+    query = start_moderation_stream(
+        file_message_stream(spark, src), LEXICON, outputs, f"{scratch_dir}/ckpt", trigger_seconds=seconds, seconds=seconds, settle=3)
+    try:
+        for _ in range(60):
+            if query.awaitTermination(1) or stream_actions(spark, outputs).count():
+                break
+    finally:
+        query.stop()
+    delay = decision_delays(spark, outputs).first()
+    assert (delay.n_messages, delay.n_actions) == (1, 1)
+    written = delay.written_at.astimezone(dt.timezone.utc) - delay.received_at.astimezone(dt.timezone.utc)
+    assert dt.timedelta(0) <= written <= dt.timedelta(seconds=2 * seconds + 10)  # two intervals, and time for a slow machine to write
+
+
 def test_a_window_is_decided_whole_across_a_stop(spark, scratch_dir):
     rows = [message(1, 1, GOOD), message(2, 10, BAD), message(3, 20, BAD), message(3, 20, BAD), message(4, 31, BAD, "2")]
-    src, outputs = f"{scratch_dir}/in", StreamOutputs(f"{scratch_dir}/out", keep_documents_table=True)
+    src, outputs = f"{scratch_dir}/in", StreamOutputs(f"{scratch_dir}/out")
     arrive(spark, src, rows[:1])
     stream(spark, src, LEXICON, outputs, f"{scratch_dir}/ckpt")
-    assert stream_actions(spark, outputs).count() == stream_scored(spark, outputs).count() == 0
+    assert stream_actions(spark, outputs).count() == stream_documents(spark, outputs).count() == 0
     arrive(spark, src, rows[1:3])  # the job was stopped amid the first window
     arrive(spark, src, rows[2:])
-    arrive(spark, src, [blank(1, 3600)])
     stream(spark, src, LEXICON, outputs, f"{scratch_dir}/ckpt")
+    stream(spark, src, LEXICON, outputs, f"{scratch_dir}/ckpt")  # nothing arrives, so the clock closes the last windows
     replayed = ReplayOutputs(f"{scratch_dir}/replay")
     expected = replay(spark, rows, LEXICON, replayed)
     assert [r.kafka_offset for r in expected] == [3, 4]
     assert sorted(stream_actions(spark, outputs).collect()) == expected
-    drop = lambda df: sorted(df.drop("timestamp").collect())
-    assert drop(stream_scored(spark, outputs)) == drop(replay_scored(spark, replayed))
+    assert same_documents(spark, outputs, replayed)
     decisions = {r.kafka_offset: r.log_line for r in stream_decisions(spark, outputs).collect()}
     line = "User {}: La negativita' supera la positivita'"
     assert decisions == {1: None, 2: None, 3: line.format(1), 4: line.format(2)}
     assert sorted(r.value for r in spark.read.text(f"{outputs.root}/flag_log").collect()) == [line.format(1), line.format(2)]
 
 
+def test_results_are_what_the_sinks_hold(spark, scratch_dir):
+    src, outputs, replayed = f"{scratch_dir}/in", StreamOutputs(f"{scratch_dir}/out"), ReplayOutputs(f"{scratch_dir}/replay")
+    rows = [message(1, 1, BAD), message(2, 2, BAD, "2"), blank(1, 3600)]
+    arrive(spark, src, rows)
+    stream(spark, src, LEXICON, outputs, f"{scratch_dir}/ckpt")
+    replay(spark, rows, LEXICON, replayed)
+    for root, actions, documents in [(outputs.root, lambda: stream_actions(spark, outputs), lambda: stream_documents(spark, outputs)),
+                                     (replayed.root, lambda: replay_actions(spark, replayed), lambda: replay_documents(spark, replayed))]:
+        for sink, result in (("actions", actions), ("documents", documents)):
+            assert {r.kafka_offset for r in result().collect()} == {1, 2}
+            held = spark.read.parquet(f"{root}/{sink}")
+            folder = next(Path(f"{root}/{sink}").iterdir())
+            left = [tuple(r) for r in held.select("batch_start", "kafka_partition", "kafka_offset", "item", "value").where("kafka_offset = 2").collect()]
+            spark.createDataFrame(left, LINE_SCHEMA).write.mode("overwrite").parquet(str(folder))  # as if one line had got lost
+            assert {r.kafka_offset for r in result().collect()} == {2}
+
+
 def test_a_late_record_has_its_window_decided_again(spark, scratch_dir):
     rows = [message(1, 1, BAD), message(2, 2, BAD, "2"), blank(1, 3600), message(1, 3, GOOD, partition=1), message(2, 4, BAD, "3", 1), message(3, 40, BAD, "4", 1)]
-    src, outputs = f"{scratch_dir}/in", StreamOutputs(f"{scratch_dir}/out", keep_documents_table=True)
-    for part in (rows[:3], rows[3:5], rows[5:]):
-        arrive(spark, src, part)
+    src, outputs = f"{scratch_dir}/in", StreamOutputs(f"{scratch_dir}/out")
+    for part in (rows[:3], rows[3:5], rows[5:], []):
+        if part:
+            arrive(spark, src, part)
         stream(spark, src, LEXICON, outputs, f"{scratch_dir}/ckpt")
     replayed = ReplayOutputs(f"{scratch_dir}/replay")
     expected = replay(spark, rows, LEXICON, replayed)
     assert sorted(r.userId for r in expected) == ["2", "3", "4"]
     assert sorted(stream_actions(spark, outputs).collect()) == expected
-    drop = lambda df: sorted(df.drop("timestamp").collect())
-    assert drop(stream_scored(spark, outputs)) == drop(replay_scored(spark, replayed))
-    assert read_documents(spark, Folder(f"{outputs.root}/documents")).count() == 5
-    sent = [json.loads(r["value"])["userId"] for r in read_actions(spark, Folder(f"{outputs.root}/actions")).collect()]
+    assert same_documents(spark, outputs, replayed)
+    sent = [json.loads(r["value"])["userId"] for r in spark.read.parquet(f"{outputs.root}/actions").collect()]
     assert sorted(sent) == ["1", "2", "3", "4"]  # the first decision had banned user 1
 
 
+def test_late_records_find_their_window_in_merged_folders(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(windows, "MERGED_TOGETHER", 2)
+    root = f"{scratch_dir}/out"
+    arrivals = [[message(1, 1, GOOD)], [message(2, 100, GOOD)], [message(3, 200, GOOD)], [message(4, 300, GOOD)], [message(1, 5, BAD, partition=1), message(5, 400, GOOD)]]
+    found = []
+    for epoch, rows in enumerate(arrivals):
+        arrived = spark.createDataFrame(rows, FEED).toDF("partition", "offset", "key", "value", "timestamp")
+        records = windows.windows_to_decide(arrived, epoch, root)
+        again = windows.windows_to_decide(arrived, epoch, root, now=2**60)  # a micro-batch that is done again keeps its windows
+        assert (records is None) == (again is None) and (records is None or sorted(map(repr, records.collect())) == sorted(map(repr, again.collect())))
+        found.append(records and sorted((r["partition"], r["offset"]) for r in records.collect()))
+    assert found == [None, [(0, 1)], [(0, 2)], [(0, 3)], [(0, 1), (0, 4), (1, 1)]]
+    assert {r["offset"]: r["decided"] for r in records.where("partition = 0").collect()} == {1: True, 4: False}
+    assert len(list(Path(f"{root}/merged").iterdir())) == 2
+
+
+def test_an_ordinary_micro_batch_reads_no_older_folders(spark, scratch_dir):
+    root = f"{scratch_dir}/out"
+    for epoch in range(4):
+        arrived = spark.createDataFrame([message(epoch, 100 * epoch, GOOD)], FEED).toDF("partition", "offset", "key", "value", "timestamp")
+        records = windows.windows_to_decide(arrived, epoch, root)
+    read = {Path(f).parent.name for f in records.inputFiles()}
+    assert read == {"epoch=2", "epoch=3"}  # the closing window's records, and this micro-batch's windows
+
+
 def test_documents_after_a_crash(spark, scratch_dir):
     src, outputs = f"{scratch_dir}/in", StreamOutputs(f"{scratch_dir}/out")
     arrive(spark, src, [message(1, 1, BAD), message(2, 2, GOOD, "2"), blank(1, 3600)])
 
     def crash(batch, epoch):  # made-up failure after all of a micro-batch's outputs are written
         moderation_handler(LEXICON, outputs)(batch, epoch)
-        if not batch.isEmpty():
-            raise RuntimeError("made-up crash")
+        raise RuntimeError("made-up crash")
 
-    source = file_message_stream(spark, src)
     with pytest.raises(StreamingQueryException):
-        start_moderation_stream(source, LEXICON, outputs, f"{scratch_dir}/ckpt", available_now=True, handler=crash).awaitTermination()
+        stream(spark, src, LEXICON, outputs, f"{scratch_dir}/ckpt", handler=crash)
     stream(spark, src, LEXICON, outputs, f"{scratch_dir}/ckpt")
-    assert read_documents(spark, Folder(f"{outputs.root}/documents")).count() == 2
-    assert read_actions(spark, Folder(f"{outputs.root}/actions")).count() == 1
+    assert stream_documents(spark, outputs).count() == 2
+    assert stream_actions(spark, outputs).count() == spark.read.parquet(f"{outputs.root}/actions").count() == 1
 
 
 def test_preview_shows_scores_and_decisions(spark, scratch_dir, capsys):
     src, outputs = f"{scratch_dir}/in", StreamOutputs(f"{scratch_dir}/out")
     arrive(spark, src, [message(1, 1, BAD), blank(1, 3600)])
-    source = file_message_stream(spark, src)
-    start_moderation_stream(source, LEXICON, outputs, f"{scratch_dir}/ckpt", available_now=True, preview=True).awaitTermination()
+    stream(spark, src, LEXICON, outputs, f"{scratch_dir}/ckpt", preview=True)
     shown = capsys.readouterr().out
     assert "positivity" in shown and "avg_negativity" in shown
 
@@ -124,7 +186,7 @@ def test_rerun_of_one_batch_leaves_the_others(spark, tiny, scratch_dir):
     lexicon, feed, outputs = lexicon_for(spark, tiny), read_feed(spark, tiny), ReplayOutputs(f"{scratch_dir}/replay")
     state = lambda: [
         sorted(map(repr, df.collect())) for df in (
-            replay_actions(spark, outputs), replay_scored(spark, outputs).drop("timestamp"), replay_rejected(spark, outputs), replay_log(spark, outputs),
+            replay_actions(spark, outputs), replay_documents(spark, outputs).drop("timestamp"), replay_rejected(spark, outputs), replay_log(spark, outputs),
             replay_lines(spark, outputs, "actions"), replay_lines(spark, outputs, "documents").select("batch_start", F.regexp_replace("value", '"timestamp".*', "")))
     ]
     run_replay(spark, feed, lexicon, outputs)
