@@ -183,7 +183,10 @@ def misleading_words(scored: DataFrame) -> DataFrame:
     ``scored`` holds lang, toxic (0 or 1), both scores, and tokens and valences as full scoring leaves them.
     """
     hostile = F.filter(F.arrays_zip(F.col("tokens").alias("token"), F.col("valences").alias("valence")), lambda t: t["valence"] < 0)
-    blamed = scored.where("positivity < negativity").select("lang", "toxic", F.explode(F.array_distinct(F.transform(hostile, lambda t: F.lower(t["token"])))).alias("word"))
+    words = F.array_distinct(F.transform(hostile, lambda t: F.lower(t["token"])))
+    # Conditions come after the words, as Spark would otherwise score the texts again to test them first.
+    blamed = scored.select("lang", "toxic", F.when(F.col("positivity") < F.col("negativity"), words).alias("words"))
+    blamed = blamed.select("lang", "toxic", F.explode_outer("words").alias("word")).where("word is not null")
     return blamed.groupBy("lang", "word").agg(
         F.count_if(F.col("toxic") == 0).alias("false_bans"), F.count_if(F.col("toxic") == 1).alias("true_bans")).where("false_bans > 0")
 
