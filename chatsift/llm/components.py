@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatsift.session import checkpoint_root
+from chatsift.session import checkpoint_root, written
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -13,11 +13,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Two steps alternate until nothing changes: every node first hands its larger
     neighbours, then its smaller ones, to the smallest node it knows. Nodes are
-    never gathered: a hot node costs one partial minimum per task and a join that
-    adaptive execution can split. Edges with a null end are left out, and so are
+    never gathered: a hot node costs one partial minimum per task, and as the minima are
+    written before they are joined back, Spark can split its links over several tasks. Edges with a null end are left out, and so are
     nodes without edges. Returns node, component; an empty graph gives no rows.
     """
-    checkpoint_root(edges.sparkSession)
+    spark = edges.sparkSession
+    checkpoint_root(spark)
     links = (
         edges.where("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent"))
         .distinct().checkpoint()
@@ -26,12 +27,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while (state := _state(links)) != before:
         before = state
         both = links.unionByName(links.select(F.col("parent").alias("node"), F.col("node").alias("parent")))
-        least = both.groupBy("node").agg(F.min("parent").alias("least"))
+        least = written(spark, both.groupBy("node").agg(F.min("parent").alias("least")), "least")
         larger = (
             both.join(least, "node").where("parent > node")
             .select(F.col("parent").alias("node"), F.least("node", "least").alias("parent")).distinct().checkpoint()
         )
-        least = larger.groupBy("node").agg(F.min("parent").alias("least"))
+        least = written(spark, larger.groupBy("node").agg(F.min("parent").alias("least")), "least")
         links = (
             larger.join(least, "node").where("parent != least")
             .select(F.col("parent").alias("node"), F.col("least").alias("parent"))

@@ -22,10 +22,14 @@ LINES = {
 }
 ARTICLES, ARTICLE = {"article", "main"}, -1  # one section of this number, whatever containers are inside
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-# Words in class, id and role that mark what stands beside the text.
+# Words in class, id and role names that mark what stands beside the text, unless the name only describes the layout, as has-sidebar does.
 BESIDE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|comments?|disqus|respond|cookies?|consent|notices?|popup|modal|"
-    r"nav\w*|menu|breadcrumbs?|sidebar|widget|footer|masthead|social|share|sharing|related|newsletter|subscribe|login|search)(?=$|[\s_-])", re.I)
+    r"ads?|advert\w*|banner|sponsor\w*|promo\w*|comments?|disqus|respond|cookies?|consent|notices?|popup|modal|"
+    r"nav\w*|menu|breadcrumbs?|sidebar|widget|footer|masthead|social|share|sharing|related|newsletter|subscribe|login|search", re.I)
+LAYOUT = {"has", "no", "with", "without", "is", "not", "enabled", "disabled", "layout"}
+# How far a line stands beside the text: within a form, which can hold a whole page, or for certain.
+IN_FORM, BESIDE_TEXT = 1, 2
+LONG_LINE = 100
 
 
 @dataclass
@@ -35,7 +39,7 @@ class Line:
     text: str
     tags: int
     section: int
-    beside: bool
+    beside: int
 
 
 class LineReader(HTMLParser):
@@ -44,16 +48,16 @@ class LineReader(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
-        self.open: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]  # tag, section, beside, hidden
-        self.sections, self.parts, self.tags = 0, [], 0
+        self.open: list[tuple[str, int, int, bool, bool]] = [("", 0, 0, False, False)]  # tag, section, beside, hidden, aside in a line
+        self.sections, self.parts, self.tags, self.said = 0, [], 0, False
 
     def end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
-        if text:
-            _, section, beside, _ = self.open[-1]
+        if text and self.said:
+            _, section, beside, *_ = self.open[-1]
             self.lines.append(Line(text, self.tags, section, beside))
             self.tags = 0
-        self.parts = []
+        self.parts, self.said = [], False
 
     def handle_starttag(self, tag, attrs):
         block = tag in LINES or tag in SECTIONS or tag in AROUND
@@ -67,18 +71,26 @@ class LineReader(HTMLParser):
             return
         marked = tag not in ("html", "body", "main", "article") and self.is_beside(attrs)
         if marked or tag in SECTIONS or tag in AROUND or tag in HIDDEN:
-            _, section, beside, hidden = self.open[-1]
+            _, section, beside, hidden, aside = self.open[-1]
             if tag in ARTICLES:
                 section = ARTICLE
+                beside = 0 if beside == IN_FORM else beside
             elif tag in SECTIONS and section != ARTICLE:
                 self.sections += 1
                 section = self.sections
             header = tag == "header" and section == ARTICLE
-            self.open.append((tag, section, beside or marked or (tag in AROUND and not header), hidden or tag in HIDDEN or (marked and not block)))
+            if marked and block or tag in AROUND and tag != "form" and not header:
+                beside = BESIDE_TEXT
+            elif tag == "form":
+                beside = max(beside, BESIDE_TEXT if section == ARTICLE else IN_FORM)
+            gone = tag in HIDDEN or any(name == "hidden" for name, _ in attrs)
+            self.open.append((tag, section, beside, hidden or gone, aside or marked and not block))
 
     @staticmethod
     def is_beside(attrs) -> bool:
-        return any(k == "hidden" or (k in ("class", "id", "role") and v and BESIDE.search(v)) for k, v in attrs)
+        names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).split()
+        parts = [re.split("[-_]+", name) for name in names]
+        return any(k == "hidden" for k, _ in attrs) or any(any(map(BESIDE.fullmatch, own)) and LAYOUT.isdisjoint(map(str.lower, own)) for own in parts)
 
     def handle_endtag(self, tag):
         if tag in LINES or tag in SECTIONS or tag in AROUND:
@@ -92,6 +104,7 @@ class LineReader(HTMLParser):
     def handle_data(self, data):
         if not self.open[-1][3]:
             self.parts.append(data)
+            self.said = self.said or not self.open[-1][4] and not data.isspace()  # a line of marked words alone says nothing
 
 
 def smoothed(ratios: np.ndarray, sigma: float = 1.0) -> np.ndarray:
@@ -110,13 +123,16 @@ def main_text(html: str | None) -> str:
     two-means clustering of those splits content from the rest, unless the two sides are
     nearly as dense. A section is kept or left as a whole. All that article and main elements hold,
     inner containers and tables included, is one section and always content. What the page marks as standing beside its text
-    (menus, headers and footers, adverts, notices, forms, comments) is never content.
+    (menus, headers and footers, adverts, notices, forms, comments) is never content. Marked words within a line of other words stay, and so does an
+    article within a form, or a form's long lines if the page has nothing else.
     """
     reader = LineReader()
     reader.feed(html or "")
     reader.close()
     reader.end_line()
     lines = [line for line in reader.lines if not line.beside]
+    if not lines and any(len(line.text) >= LONG_LINE for line in reader.lines if line.beside == IN_FORM):
+        lines = [line for line in reader.lines if line.beside == IN_FORM]
     if not lines:
         return ""
     sizes = np.array([len(line.text) for line in lines], dtype=float)
@@ -138,7 +154,7 @@ def main_text(html: str | None) -> str:
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """``pages`` with the main text of each whole html and n_chars, its length in characters.
 
-    A null or empty html gives an empty text. Repeated rows are read each; columns named text or n_chars
+    A null or empty html gives an empty text; pages of any length are read whole. Repeated rows are read each; columns named text or n_chars
     are replaced; an empty table gives no rows.
     """
 

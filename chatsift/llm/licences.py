@@ -80,7 +80,6 @@ for version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
         RULES.append((f"CC-{terms}-{version}", [f"CC-{terms}-{version}-notice"]))
 
 
-
 def add(licence: str, name: str, sentence: str) -> None:
     """A sentence that states a licence by itself."""
     SENTENCES[name] = sentence
@@ -114,6 +113,26 @@ for version, reach in (("1.0", "Generic"), ("2.0", "Generic"), ("2.5", "Generic"
             add(licence, f"{licence}-work-{article}", f"This work is licensed under {article} {name} License.")
             add(licence, f"{licence}-licensed-{article}", f"Licensed under {article} {name} License.")
 
+add("CC0-1.0", "cc0-title", "CC0 1.0 Universal")
+add("CC0-1.0", "cc0-notice", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.")
+add("BSL-1.0", "boost-title", "Boost Software License - Version 1.0 - August 17th, 2003")
+add("BSL-1.0", "boost-notice", "Distributed under the Boost Software License, Version 1.0.")
+add("BSL-1.0", "boost-file-notice", "Distributed under the Boost Software License, Version 1.0. (See accompanying file LICENSE_1_0.txt")
+RULES += [("MIT", ["mit-title"]), ("MIT", ["mit-short-title"])]
+# Identifiers in source files, and what projects write about themselves.
+for licence in sorted({licence for licence, _ in RULES}):
+    endings = ("", "-only", "-or-later") if "GPL" in licence else ("",)
+    for ending in endings:
+        add(licence, f"{licence}-identifier{ending}", f"SPDX-License-Identifier: {licence}{ending}")
+for licence, title in (
+    ("MIT", "MIT License"), ("Apache-2.0", "Apache License 2.0"), ("Apache-2.0", "Apache 2.0 License"), ("BSD-2-Clause", "BSD 2-Clause License"),
+    ("BSD-3-Clause", "BSD 3-Clause License"), ("ISC", "ISC License"), ("MPL-2.0", "Mozilla Public License 2.0"), ("BSL-1.0", "Boost Software License 1.0"),
+    ("GPL-3.0", "GNU General Public License v3.0"), ("GPL-2.0", "GNU General Public License v2.0"), ("AGPL-3.0", "GNU Affero General Public License v3.0"),
+):
+    add(licence, f"{title}-project", f"This project is licensed under the {title}.")
+    for file in ("LICENSE", "LICENSE.md", "LICENSE.txt", "[LICENSE](LICENSE)", "[LICENSE.md](LICENSE.md)", "[LICENSE.txt](LICENSE.txt)"):
+        add(licence, f"{title}-project-{file}", f"This project is licensed under the {title} - see the {file} file for details.")
+
 PARTS = re.compile(r"[^\n]*?(?:[.!?:;](?=\s)|\n|\Z)")
 
 
@@ -131,8 +150,18 @@ def known_sentences() -> tuple[dict[str, str], set[str], re.Pattern]:
     return names, beginnings, re.compile(rf"(?i)[\W_\d]*(?:[a-z]\W+)?(?:{firsts})\b")
 
 
+# Names whose owner differs from text to text; they are read as in the published wording.
+OWNERS = [
+    (re.compile(r"(?i)\bneither\s+the\s+names?\s+of\s[^;]{1,200}?\snor\s+the\s+names\s+of\s+(?:its|their|any|other)\s+contributors\b"),
+     "Neither the name of the copyright holder nor the names of its contributors"),
+    (re.compile(r"(?i)\bto\s+the\s+extent\s+possible\s+under\s+law,\s[^;]{1,200}?\shas\s+waived\b"), "To the extent possible under law, the author has waived"),
+]
+
+
 def sentence_names(text: str) -> list[str]:
     """Names of the known sentences in a text, in order; a sentence may run over several lines."""
+    for owner, published in OWNERS:
+        text = owner.sub(published, text)
     names, beginnings, start = known_sentences()
     found, so_far = [], ""
     for part in PARTS.findall(text):
@@ -164,7 +193,7 @@ def licences_of(names: list[str]) -> list[str]:
 def find_licences(docs: DataFrame) -> DataFrame:
     """``docs`` with the licences stated in each whole text, and the known licence sentences in order.
 
-    Adds licences (distinct, sorted) and licence_sentences. Null and empty texts state none;
+    Adds licences (distinct, sorted) and licence_sentences. Texts of any length are read whole. Null and empty texts state none;
     repeated rows are read each; columns with the new names are replaced; an empty table gives no rows.
     """
 

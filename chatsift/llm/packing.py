@@ -16,7 +16,7 @@ from chatsift.llm.shared import slices
 from chatsift.session import written
 
 SCALE = 1 << 16
-MOST_QUEUES = 1000
+MOST_QUEUES = 100
 # Byte-level tokenizers write each byte as a letter: visible Latin-1 ones as themselves, the rest from U+0100 on.
 VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 BYTE_NAMES = "".join(chr(b) if b in VISIBLE else chr(256 + sum(x not in VISIBLE for x in range(b))) for b in range(256))
@@ -173,6 +173,30 @@ def pieces(dealer: RoundRobin, queue: int, start: np.ndarray, size: np.ndarray,
     return row[heads], a[heads] - start[row[heads]], np.add.reduceat(size_of, heads), at[heads] // window, at[heads] % window
 
 
+def shared_order(rows: DataFrame, weights: dict[str | None, float] | None) -> DataFrame:
+    """Where each document of many small sources starts in the queue that they share.
+
+    ``rows`` holds source, start (within the source) and n_tokens. Sources send at the rate of their weights (by default their size), so a
+    document's turn comes at its start divided by its source's weight. Documents are dealt over tasks by their turn, and every task adds up
+    its own after the sums of those before it. Returns name (the source), own_start and shared_start.
+    """
+    spark = rows.sparkSession
+    if weights is None:
+        weight = rows.groupBy(F.col("source").alias("name")).agg(F.sum("n_tokens").cast("double").alias("weight"))
+    else:
+        weight = spark.createDataFrame([(s, float(w)) for s, w in weights.items()], "name string, weight double")
+    weighted = rows.join(weight, F.col("source").eqNullSafe(F.col("name")), "left")
+    turn = F.col("start") / F.greatest(F.coalesce("weight", F.lit(0.0)), F.lit(1e-9))
+    dealt = written(spark, weighted.select("source", "start", "n_tokens", turn.alias("turn")).repartitionByRange("turn", "source").withColumn(
+        "part", F.spark_partition_id()), "turns")
+    before = lambda *order: Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    sums = dealt.groupBy("part").agg(F.sum("n_tokens").alias("n"))  # a row for each task
+    bases = written(spark, sums.select("part", F.coalesce(F.sum("n").over(before("part")), F.lit(0)).alias("base")), "turn-sums")
+    own = Window.partitionBy("part").orderBy("turn", "source", "start").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.col("base") + F.coalesce(F.sum("n_tokens").over(own), F.lit(0))
+    return dealt.join(bases, "part").select(F.col("source").alias("name"), F.col("start").alias("own_start"), start.alias("shared_start"))
+
+
 def pack_documents(
     docs: DataFrame,
     tokenizer: str,
@@ -180,6 +204,7 @@ def pack_documents(
     window: int = 2048,
     quantum: int = 128,
     weights: dict[str | None, float] | None = None,
+    most_queues: int = MOST_QUEUES,
 ) -> DataFrame:
     """Packs all documents into sequences of ``window`` tokens with steady proportions of sources.
 
@@ -192,19 +217,20 @@ def pack_documents(
     start, length, ids (little-endian unsigned 32-bit), doc_tokens, sequence_id,
     offset, source. A null or empty text is its end token alone; a null source is a
     queue like any other; repeated rows are packed each; other columns are ignored; an
-    empty table gives no rows. Sources beyond the 1,000 largest share one queue.
+    empty table gives no rows. Texts of any length are packed whole. Sources beyond the ``most_queues`` largest share one queue, in which
+    their documents follow each other in the order in which queues of their own would send them; so their proportions hold as well.
     """
     if not 0 < quantum <= window:
         raise ValueError("quantum must be between 1 and window")
     spark = docs.sparkSession
     tokens = written(spark, tokenised(docs, tokenizer, end_id), "tokens", compression="zstd")
     by_task = tokens.groupBy("source", "task").agg(F.sum("n_tokens").alias("n"))
-    largest = by_task.groupBy("source").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "source").limit(MOST_QUEUES).collect()
+    largest = by_task.groupBy("source").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "source").limit(most_queues).collect()
     queue_of = {r["source"]: k for k, r in enumerate(largest)}
     rest = len(queue_of)
 
     queues = spark.createDataFrame([(s, k) for s, k in queue_of.items()], "name string, queue int")
-    order = Window.partitionBy("queue").orderBy("source", "task").rowsBetween(Window.unboundedPreceding, -1)
+    order = Window.partitionBy("source").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     starts = written(spark, (
         by_task.join(F.broadcast(queues), F.col("source").eqNullSafe(F.col("name")), "left")
         .withColumn("queue", F.coalesce("queue", F.lit(rest)))
@@ -213,7 +239,8 @@ def pack_documents(
     ), "queues")
     sums = {r["queue"]: r["n"] for r in starts.groupBy("queue").agg(F.sum("n").alias("n")).collect()}
     totals = [sums[k] for k in sorted(sums)]
-    shares = totals if weights is None else [weights.get(s, 0) for s in queue_of] + [0] * (rest in sums)
+    shares = totals if weights is None else [weights.get(s, 0) for s in queue_of] + [
+        sum(w for s, w in weights.items() if s not in queue_of)] * (rest in sums)
     if totals and not sum(shares) > 0:
         raise ValueError("no source has a weight")
     dealer = RoundRobin(totals, shares, window, quantum) if totals else None
@@ -239,6 +266,12 @@ def pack_documents(
 
     here = F.col("source").eqNullSafe(F.col("name")) & (F.col("task") == F.col("part"))
     placed = tokens.join(starts, here).select("doc_id", "source", "queue", (F.col("base") + F.col("start")).alias("start"), "n_tokens", "ids")
+    if rest in sums:
+        shared = placed.where(F.col("queue") == rest)
+        order = shared_order(shared.select("source", "start", "n_tokens"), weights)
+        same = F.col("source").eqNullSafe(F.col("name")) & (F.col("start") == F.col("own_start"))
+        shared = shared.join(order, same).drop("start").withColumnRenamed("shared_start", "start").select(*placed.columns)
+        placed = placed.where(F.col("queue") < rest).unionByName(shared)
     kind = docs.schema["doc_id"].dataType.simpleString()
     return placed.mapInArrow(
         place, f"doc_id {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, source string"

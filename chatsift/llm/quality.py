@@ -56,9 +56,11 @@ class QualityModel:
         found = [np.searchsorted(e, features[:, k], side="right") for k, e in enumerate(self.edges)]
         return np.stack(found, axis=1)
 
+    def total(self, features: np.ndarray) -> np.ndarray:
+        return self.bias + self.weights[np.arange(len(self.edges)), self.bins(features)].sum(axis=1)
+
     def score(self, texts: list[str | None]) -> np.ndarray:
-        bins = self.bins(text_features(texts))
-        return sigmoid(self.bias + self.weights[np.arange(len(self.edges)), bins].sum(axis=1))
+        return sigmoid(self.total(text_features(texts)))
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -105,6 +107,22 @@ def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int =
     return model
 
 
+def estimated_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
+    """The share of good texts among unlabelled ones, from good and unlabelled texts alone.
+
+    A first model tells the two samples apart, learned from one half of each. Above any score, unlabelled texts hold at least their good ones; so in the
+    other halves, the share of unlabelled texts above a score divided by that of good texts is never much below the prior, and comes
+    near it where few bad texts score so high. The smallest such quotient is taken, over scores that a fifth of the good texts reach. Small samples give too much.
+    """
+    if len(positive) < 10 or len(unlabelled) < 10:
+        return 0.5
+    model = fit(positive[::2], unlabelled[::2], 0.5)
+    scores = [model.total(rows[1::2]) for rows in (positive, unlabelled)]
+    levels = np.quantile(scores[0], np.linspace(0.0, 0.8, 41))
+    shares = [np.array([(own >= level).mean() for level in levels]) for own in scores]
+    return float(np.clip((shares[1] / shares[0]).min(), 0.01, 0.99))
+
+
 def bounded(rows: DataFrame, most_rows: int) -> DataFrame:
     """About ``most_rows`` of the rows, chosen by a hash of doc_id; all if there are no more."""
     share = min(1.0, most_rows / max(1, rows.count()))
@@ -127,11 +145,11 @@ def learn_quality(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000) -
     """Learns from labelled good texts and unlabelled texts, a bounded sample of each.
 
     ``labels`` has doc_id and quality (1 good, 0 bad, null unknown); give only labels
-    that may be learned from. Bad labels serve one purpose: the share of good
-    texts among the labelled rows is the estimated class prior. About ``most_rows``
-    of the documents labelled good give their features to the driver, however few they are among all documents, and
-    about as many of all documents. The latter serve as unlabelled texts, whatever their labels say, as those must
-    stand for the whole table. Without any good text the model gives every text the prior (a half if nothing is labelled).
+    that may be learned from. About ``most_rows`` of the documents labelled good give their features to the driver, however few they are
+    among all documents, and about as many of all documents. The latter serve as unlabelled texts, whatever their labels say, as those must
+    stand for the whole table. The share of good texts among them is estimated from both samples (see ``estimated_prior``). As that estimate can only
+    be too high, bad labels may lower it to the share of good labels. Without any good text the model gives every text the same score: the share of good
+    labels, or a half if nothing is labelled. Null and empty texts count like others, long ones whole; repeated rows count each.
     """
     known = labels.where("quality is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
     good, labelled = known.agg(F.sum("quality"), F.count("*")).first()
@@ -142,7 +160,8 @@ def learn_quality(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000) -
     if not len(positive):
         width = positive.shape[1]
         return QualityModel(np.zeros((width, BINS - 1)), np.zeros((width, BINS)), float(np.log(prior / (1 - prior))))
-    return fit(positive, collected_features(bounded(docs, most_rows)), prior)
+    unlabelled = collected_features(bounded(docs, most_rows))
+    return fit(positive, unlabelled, min(prior, estimated_prior(positive, unlabelled)))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

@@ -100,40 +100,41 @@ def reshard_table(spark: SparkSession, path: str, shards: int = 8, id_column: st
 
     Returns all columns with old_shard, shard and slot (place in the shard's files, from
     0 without gaps), which replace columns of these names. Null texts and null ids are rows like
-    others; repeated rows stay repeated; an empty table gives no rows.
+    others, and so are very long texts; repeated rows stay repeated; an empty table gives no rows.
     """
     new = ["old_shard", "shard", "slot"]
     table = spark.read.parquet(path)
-    columns = [c for c in table.columns if c not in new]
-    docs = table.select(
-        *columns, F.pmod(F.xxhash64("_metadata.file_name"), F.lit(shards)).cast("int").alias("old_shard"),
-        F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"),
-    )
+    columns = [c for c in table.columns if c.lower() not in new]
+    taken = {c.lower() for c in columns}
+    file, row, place, to = (next(name for k in range(len(taken) + 1) if (name := f"{word}{'_' * k}") not in taken) for word in ("file", "row", "block", "to"))
+    quoted = [f"`{c.replace('`', '``')}`" for c in columns]
+    position = [F.col("_metadata.file_path").alias(file), F.col("_metadata.row_index").alias(row)]
+    docs = table.select(*quoted, F.pmod(F.xxhash64("_metadata.file_name"), F.lit(shards)).cast("int").alias("old_shard"), *position)
     block = F.pmod(F.xxhash64(id_column, F.lit(1)), F.lit(BLOCKS_PER_SHARD)).cast("int")
-    sizes = docs.groupBy("old_shard", block.alias("block")).agg(F.sum(text_bytes()).alias("size")).collect()
-    moves = block_moves({(r["old_shard"], r["block"]): r["size"] for r in sizes}, shards)
+    sizes = docs.groupBy("old_shard", block.alias(place)).agg(F.sum(text_bytes()).alias("size")).collect()
+    moves = block_moves({(r["old_shard"], r[place]): r["size"] for r in sizes}, shards)
     changed = sorted({s for (old, _), to in moves.items() for s in (old, to)})
 
     # At most one row for each block: 1,024 a shard.
-    moved = spark.createDataFrame([(*key, to) for key, to in moves.items()], "old_shard int, block int, to int")
+    moved = spark.createDataFrame([(*key, to) for key, to in moves.items()], f"old_shard int, {place} int, {to} int")
     folder = new_run_folder(spark, "shards")
     (
-        docs.where(F.col("old_shard").isin(changed)).drop("file", "row").withColumn("block", block)
-        .join(F.broadcast(moved), ["old_shard", "block"], "left")
-        .withColumn("shard", F.coalesce("to", "old_shard")).drop("block", "to")
+        docs.where(F.col("old_shard").isin(changed)).drop(file, row).withColumn(place, block)
+        .join(F.broadcast(moved), ["old_shard", place], "left")
+        .withColumn("shard", F.coalesce(to, "old_shard")).drop(place, to)
         .write.partitionBy("shard").parquet(folder)
     )
     kept = docs.where(~F.col("old_shard").isin(changed)).withColumn("shard", F.col("old_shard"))
-    schema = kept.drop("file", "row").schema
+    schema = kept.drop(file, row).schema
     rewritten = spark.read.schema(schema).parquet(folder).select(
-        *columns, "old_shard", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"), "shard")
+        *quoted, "old_shard", *position, "shard")
     everything = rewritten.unionByName(kept) if len(changed) < shards else rewritten
-    return _with_slots(spark, everything).select(*columns, *new)
+    return _with_slots(spark, everything, file, row).select(*quoted, *new)
 
 
-def _with_slots(spark: SparkSession, rows: DataFrame) -> DataFrame:
+def _with_slots(spark: SparkSession, rows: DataFrame, file: str, row: str) -> DataFrame:
     """Adds each row's slot: its place in its file, after the rows of the shard's earlier files."""
-    files = rows.groupBy("shard", "file").agg(F.count("*").alias("n"))
-    earlier = Window.partitionBy("shard").orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
-    first = files.select("shard", "file", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("first"))
-    return rows.join(written(spark, first, "files"), ["shard", "file"]).withColumn("slot", F.col("first") + F.col("row"))
+    files = rows.groupBy("shard", file).agg(F.count("*").alias("n"))
+    earlier = Window.partitionBy("shard").orderBy(file).rowsBetween(Window.unboundedPreceding, -1)
+    slots = files.select("shard", file, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("slot"))
+    return rows.join(written(spark, slots, "files"), ["shard", file]).withColumn("slot", F.col("slot") + F.col(row))

@@ -149,14 +149,15 @@ def near_duplicate_groups(
     and component_id, the smallest id in its group. Texts without words, null ones
     included, have fingerprint zero and are linked like any other; a row with a null
     id keeps its fingerprint and takes the smallest id of its group, if any. Other columns are
-    ignored. An empty table gives no rows. Copies share one fingerprint, so a group of
+    ignored. Texts of any length count whole. An empty table gives no rows. Copies share one fingerprint, so a group of
     any size is compared once.
     """
     prints = written(docs.sparkSession, with_fingerprints(docs, id_column, shingle_words), "fingerprints")
     groups = connected_components(fingerprint_links(prints, radius)).withColumnRenamed("node", "fingerprint")
     firsts = prints.groupBy("fingerprint").agg(F.min(id_column).alias("first")).join(groups, "fingerprint", "left")
     firsts = firsts.withColumn("component", F.coalesce("component", "fingerprint"))
-    smallest = firsts.groupBy("component").agg(F.min("first").alias("component_id"))
+    # Written before it is joined back, so that Spark can split a large group over several tasks.
+    smallest = written(docs.sparkSession, firsts.groupBy("component").agg(F.min("first").alias("component_id")), "smallest")
     named = written(docs.sparkSession, firsts.join(smallest, "component").select("fingerprint", "component_id"), "groups")
     return prints.join(named, "fingerprint").select(
         id_column, F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"

@@ -87,7 +87,9 @@ class Window:
         """The bytes from ``start`` to at least ``end``, or to the end of the file."""
         while self.start + len(self.data) < min(end, self.size):
             self.stream.seek(self.start + len(self.data))
-            self.data += self.stream.read(READ_BYTES)
+            if not (more := self.stream.read(READ_BYTES)):
+                self.size = self.start + len(self.data)  # the file is shorter than stated
+            self.data += more
         return self.data
 
     def skip(self, to: int) -> None:
@@ -134,15 +136,24 @@ def own_records(stream, size: int, start: int, end: int):
 
 
 def parsed(data: bytes) -> dict:
-    """The fields of one unpacked record; the payload is null for a revisit."""
+    """The fields of one unpacked record; the payload is null for a revisit.
+
+    The payload of an HTTP message is its body, that of any other record its whole block. ``sha1`` is the payload's digest if the record states a
+    SHA-1 one that covers these very bytes, else null.
+    """
     head, _, rest = data.partition(b"\r\n\r\n")
     fields = {k.lower(): v for k, v in re.findall(r"([^:\r\n]+): *([^\r\n]*)", head.decode("utf-8", "replace"))}
-    http, _, payload = rest[: int(fields["content-length"])].partition(b"\r\n\r\n")
+    http, payload = b"", rest[: int(fields["content-length"])]
+    if fields.get("content-type", "").lower().startswith("application/http") or fields["warc-type"] in ("response", "revisit") and payload.startswith(b"HTTP/"):
+        http, _, payload = payload.partition(b"\r\n\r\n")
+    stated = re.fullmatch(r"(?i)sha1:([a-z2-7]{32})", fields.get("warc-payload-digest", ""))
+    recoded = re.search(rb"(?i)\r\ntransfer-encoding:", http) or "warc-truncated" in fields
     length = re.search(rb"(?i)\r\ncontent-length: *(\d+)", http)
     revisit = fields["warc-type"] == "revisit"
     return {
         "record_id": fields.get("warc-record-id"), "record_type": fields["warc-type"], "url": fields.get("warc-target-uri"),
-        "refers_to": fields.get("warc-refers-to"), "payload_digest": fields.get("warc-payload-digest", "").removeprefix("sha1:") or None,
+        "refers_to": fields.get("warc-refers-to"), "payload_digest": stated[1].upper() if stated else fields.get("warc-payload-digest"),
+        "sha1": stated[1].upper() if stated and not recoded else None,
         "payload_bytes": int(length[1]) if length else len(payload), "payload": None if revisit else payload,
     }
 
@@ -150,8 +161,9 @@ def parsed(data: bytes) -> dict:
 def read_archives(spark: SparkSession, files: DataFrame, range_bytes: int = 16 << 20) -> DataFrame:
     """Every record of the WARC files (path, bytes) in ``files``; each task reads one range of bytes of a file.
 
-    Files must hold one gzip member for each record, as WARC asks. A record that is cut short or
-    whose payload does not match its digest is an error. No files give no rows.
+    Files must hold one gzip member for each record, as WARC asks. Records of all types are read: warcinfo, requests and metadata as well as
+    pages, with or without a digest. A record that is cut short or whose payload does not match the SHA-1 digest that it states is an error.
+    No files give no rows.
     """
     ranges = files.where("bytes > 0").select(
         "path", "bytes", F.explode(F.sequence(F.lit(0).cast("long"), F.col("bytes") - 1, F.lit(range_bytes).cast("long"))).alias("start"))
@@ -167,7 +179,8 @@ def read_archives(spark: SparkSession, files: DataFrame, range_bytes: int = 16 <
                 with store.open_input_file(path) as stream:
                     for data in own_records(stream, part["bytes"], part["start"], part["start"] + range_bytes):
                         row = parsed(data)
-                        if row["payload"] is not None and digest_of(row["payload"]) != row["payload_digest"]:
+                        sha1 = row.pop("sha1")
+                        if row["payload"] is not None and sha1 and digest_of(row["payload"]) != sha1:
                             raise ValueError(f"{row['record_id']} in {part['path']} does not match its digest")
                         rows.append(row)
                         held += len(data)
