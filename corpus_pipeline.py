@@ -1,7 +1,8 @@
 """Turns raw documents into training sequences: filter by quality, drop near copies and benchmark texts, pack.
 
 Each stage takes (spark, docs, folder of tables) and works on all that the stage
-before it kept.
+before it kept. Texts of any length are read whole, a null text counts as one without words, repeated rows are rows of their own unless the stage
+says otherwise, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from chatsift.sources.tables import read_table
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
+    """Documents that the quality classifier accepts; null and empty texts are scored like others."""
     model = quality.learn_quality(docs, read_table(spark, base, "labels").where(f"not ({HELD_OUT})"))
     return quality.score_quality(docs, model).where(F.col("score") >= GOOD_SCORE).select(*docs.columns)
 
@@ -34,13 +35,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base: str) -> D
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Documents of which benchmark passages are less than a twentieth."""
+    """Documents of which benchmark passages are less than a twentieth; texts without words stay."""
     found = decontamination.find_passages(docs, read_table(spark, base, "benchmark"))
     return found.where(~decontamination.is_contaminated()).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Training sequences of 2,048 tokens, with the sources in steady proportions."""
+    """Training sequences of 2,048 tokens, with the sources in steady proportions; a text without words is its end token alone."""
     return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
