@@ -15,6 +15,7 @@ from chatsift.llm.shared import slices
 MARKS = np.frombuffer(string.punctuation.encode(), dtype=np.uint8)
 BINS = 16
 PENALTY = 1e-4
+LEAST_FOR_PRIOR = 100
 
 
 def text_features(texts: list[str | None]) -> np.ndarray:
@@ -112,10 +113,10 @@ def estimated_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
 
     A first model tells the two samples apart, learned from one half of each. Above any score, unlabelled texts hold at least their good ones; so in the
     other halves, the share of unlabelled texts above a score divided by that of good texts is never much below the prior, and comes
-    near it where few bad texts score so high. The smallest such quotient is taken, over scores that a fifth of the good texts reach. Small samples give too much.
+    near it where few bad texts score so high. The smallest such quotient is taken, over scores that a fifth of the good texts reach. Small samples give too much, and fewer than a hundred good texts say nothing.
     """
-    if len(positive) < 10 or len(unlabelled) < 10:
-        return 0.5
+    if len(positive) < LEAST_FOR_PRIOR:
+        return 1.0
     model = fit(positive[::2], unlabelled[::2], 0.5)
     scores = [model.total(rows[1::2]) for rows in (positive, unlabelled)]
     levels = np.quantile(scores[0], np.linspace(0.0, 0.8, 41))
