@@ -37,6 +37,7 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--out", required=True, help="folder for the quarantine, the decisions and the log")
     s.add_argument("--trigger-seconds", type=int, default=DEFAULT_BATCH_SECONDS)
     s.add_argument("--settle", type=int, default=SETTLE_SECONDS, help="seconds after its end that a window waits for records before it is first decided")
+    s.add_argument("--watch-bans", action="store_true", help="also keep the messages that users write in groups they were banned from")
     s.add_argument("--preview", action="store_true", help="print 20-row previews of scores and decisions")
     return p
 
@@ -51,7 +52,7 @@ def main(argv: list[str] | None = None) -> None:
         return
     source = kafka_message_stream(spark, args.servers, args.topic, args.starting_offsets)
     index = SearchIndex(args.index_nodes, args.index) if args.index_nodes else None
-    outputs = StreamOutputs(args.out, actions=KafkaTopic(args.servers, args.actions_topic), index=index)
+    outputs = StreamOutputs(args.out, actions=KafkaTopic(args.servers, args.actions_topic), index=index, watch_bans=args.watch_bans)
     query = start_moderation_stream(source, lexicon, outputs, args.checkpoint, trigger_seconds=args.trigger_seconds,
                                     settle=args.settle, preview=args.preview)
     query.awaitTermination()

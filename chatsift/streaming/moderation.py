@@ -37,6 +37,7 @@ from chatsift.sinks.runs import read_or_empty
 from chatsift.sinks.search_index import write_documents
 from chatsift.sinks.targets import KafkaTopic, SearchIndex
 from chatsift.sources.stream import as_feed_records, heartbeats
+from chatsift.streaming.ban_watch import watch_bans
 from chatsift.streaming.windows import SETTLE_SECONDS, STATE, windows_to_decide
 
 DECISION_COLUMNS = [*MESSAGE_KEY, "batch_start", "userId", "avg_negativity", "avg_positivity", "platform", "groupId", "log_line"]
@@ -52,7 +53,7 @@ class StreamOutputs:
     """Where the stream writes.
 
     ``root`` holds the tables: quarantine, decisions, log, and each JSON line of both outputs with its message key. A topic and
-    an index get those lines as well.
+    an index get those lines as well. ``watch_bans`` also keeps the messages that banned users still write (see ``ban_watch``).
     """
 
     root: str
@@ -60,6 +61,7 @@ class StreamOutputs:
     index: SearchIndex | None = None
     write_actions: bool = True
     write_documents: bool = True
+    watch_bans: bool = False
 
     def epoch_folder(self, name: str, epoch_id: int) -> str:
         return f"{self.root}/{name}/epoch={epoch_id}"
@@ -96,6 +98,8 @@ def moderation_handler(
                 show_preview(scored, MESSAGE_KEY)
                 show_preview(decisions, MESSAGE_KEY)
             decisions.select(*DECISION_COLUMNS).write.mode("overwrite").parquet(outputs.epoch_folder("decisions", epoch_id))
+            if outputs.watch_bans:
+                watch_bans(decisions, outputs.root, epoch_id, None if earlier is None else stream_decisions(batch.sparkSession, outputs))
             flagged = decisions.where("log_line is not null")
             if earlier is not None:
                 before = message_user_sentiment(scored.join(earlier, RECORD_KEY, "left_semi").select(*scored.columns), "batch_start", MESSAGE_KEY)

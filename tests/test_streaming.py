@@ -20,7 +20,7 @@ from chatsift.sinks.search_index import read_documents, write_documents
 from chatsift.sinks.targets import Folder
 from chatsift.sources.stream import file_message_stream
 from chatsift.sources.tables import read_feed
-from chatsift.streaming import windows
+from chatsift.streaming import ban_watch, windows
 from chatsift.streaming.moderation import (
     StreamOutputs, decision_delays, moderation_handler, start_moderation_stream, stream_actions, stream_decisions, stream_documents,
 )
@@ -150,6 +150,44 @@ def test_late_records_find_their_window_in_merged_folders(spark, scratch_dir, mo
     assert len(list(Path(f"{root}/merged").iterdir())) == 2
 
 
+def still_written(messages, actions):
+    """Messages after an earlier window's ban, by comparing each message with each ban."""
+    found = []
+    for m in messages:
+        who = (m.platform, m.userId, m.groupId)
+        bans = {a.batch_start for a in actions if (a.platform, a.userId, a.groupId) == who and a.batch_start < m.batch_start}
+        if bans and None not in who:
+            found.append((m.kafka_partition, m.kafka_offset, m.item, m.batch_start, *who, min(bans), len(bans)))
+    return sorted(found)
+
+
+def test_messages_after_a_ban_are_found_across_restarts_and_late_records(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(ban_watch, "MERGED_TOGETHER", 2)
+    elsewhere = lambda row, **changes: (*row[:3], json.dumps(json.loads(row[3]) | changes), row[4])
+    arrivals = [
+        [message(1, 1, BAD), message(2, 2, BAD, "2"), message(3, 3, GOOD, "3"), elsewhere(message(4, 4, BAD, "4"), groupId=None), blank(1, 60)],
+        [message(5, 100, GOOD), message(6, 101, BAD, "2"), message(7, 102, GOOD, "3"), elsewhere(message(9, 104, GOOD, "4"), groupId=None), blank(2, 160)],
+        [message(10, 200, GOOD), message(11, 201, GOOD, "2"), message(11, 201, GOOD, "2"), message(12, 202, GOOD, " 2"),
+         elsewhere(message(8, 203, GOOD, "2"), groupId="8"), blank(3, 260)],
+        [message(1, 5, GOOD, partition=1), message(2, 6, BAD, "3", 1), message(3, 7, BAD, "3", 1)],  # late: lifts the ban of user 1, bans user 3
+        [message(13, 300, GOOD), message(14, 301, GOOD, "2"), message(15, 302, GOOD, "3")],
+        [],
+    ]
+    src, outputs = f"{scratch_dir}/in", StreamOutputs(f"{scratch_dir}/out", watch_bans=True)
+    found = []
+    for rows in arrivals:
+        if rows:
+            arrive(spark, src, rows)
+        stream(spark, src, LEXICON, outputs, f"{scratch_dir}/ckpt")
+        found.append(sorted(map(tuple, ban_watch.ignored_bans(spark, outputs.root).collect())))
+    assert [r[1] for r in found[1]] == [5, 6]  # user 1 counts until the late record has come
+    replayed = ReplayOutputs(f"{scratch_dir}/replay")
+    replay(spark, [r for rows in arrivals for r in rows], LEXICON, replayed)
+    expected = still_written(replay_documents(spark, replayed).collect(), replay_actions(spark, replayed).collect())
+    assert {r[1]: r[-1] for r in expected} == {6: 1, 7: 1, 11: 2, 14: 2, 15: 1}
+    assert found[-1] == expected
+
+
 def test_an_ordinary_micro_batch_reads_no_older_folders(spark, scratch_dir):
     root = f"{scratch_dir}/out"
     for epoch in range(4):
