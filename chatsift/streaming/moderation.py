@@ -31,6 +31,7 @@ from chatsift.operators.moderation import ban_actions, flag_log_line, message_us
 from chatsift.plans.feed import score_feed_messages
 from chatsift.plans.replay import KEY_SCHEMA, LINE_COLUMNS, LINE_SCHEMA, parsed_actions, parsed_documents
 from chatsift.schemas import MESSAGE_KEY, RECORD_KEY
+from chatsift.session import written
 from chatsift.sinks.actions import write_actions
 from chatsift.sinks.preview import show_preview
 from chatsift.sinks.runs import read_or_empty
@@ -83,23 +84,25 @@ def moderation_handler(
         # One processing stamp per micro-batch, used by every output.
         stamp = F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp")
         classified = classify_records(as_feed_records(batch)).persist(StorageLevel.MEMORY_AND_DISK)
-        scored = score_feed_messages(classified, lexicon, seconds, stamp).persist(StorageLevel.MEMORY_AND_DISK)
-        decisions = message_user_sentiment(scored, "batch_start", MESSAGE_KEY).withColumn(
-            "log_line", F.when(negative_on_balance(), flag_log_line())).persist(StorageLevel.MEMORY_AND_DISK)
+        spark = batch.sparkSession
         try:
             earlier = as_feed_records(batch.where("decided")).select(*RECORD_KEY) if "decided" in batch.columns else None
             new = lambda rows: rows if earlier is None else rows.join(earlier, RECORD_KEY, "left_anti").select(*rows.columns)
             rejects = new(rejected_payloads(classified))
             if not rejects.isEmpty():
                 rejects.write.mode("overwrite").parquet(outputs.epoch_folder("rejected", epoch_id))
+            # Written, not cached: the plans of all later steps then lack the word lists, and a lost executor costs no scoring.
+            scored = written(spark, score_feed_messages(classified, lexicon, seconds, stamp), "scored")
             if scored.isEmpty():
                 return  # windows without messages write nothing
+            decided = message_user_sentiment(scored, "batch_start", MESSAGE_KEY).withColumn("log_line", F.when(negative_on_balance(), flag_log_line()))
+            decided.select(*DECISION_COLUMNS).write.mode("overwrite").parquet(outputs.epoch_folder("decisions", epoch_id))
+            decisions = spark.read.schema(DECISION_SCHEMA).parquet(outputs.epoch_folder("decisions", epoch_id))
             if preview:
                 show_preview(scored, MESSAGE_KEY)
                 show_preview(decisions, MESSAGE_KEY)
-            decisions.select(*DECISION_COLUMNS).write.mode("overwrite").parquet(outputs.epoch_folder("decisions", epoch_id))
             if outputs.watch_bans:
-                watch_bans(decisions, outputs.root, epoch_id, None if earlier is None else stream_decisions(batch.sparkSession, outputs))
+                watch_bans(decisions, outputs.root, epoch_id, None if earlier is None else stream_decisions(spark, outputs))
             flagged = decisions.where("log_line is not null")
             if earlier is not None:
                 before = message_user_sentiment(scored.join(earlier, RECORD_KEY, "left_semi").select(*scored.columns), "batch_start", MESSAGE_KEY)
@@ -115,12 +118,12 @@ def moderation_handler(
                 lines.write.mode("overwrite").parquet(outputs.epoch_folder("documents", epoch_id))
                 if outputs.index:
                     write_documents(lines.withColumnRenamed("value", "document"), outputs.index)
-            actions = decisions.groupBy("batch_start").agg(F.count("log_line").alias("n_actions"))
-            scored.groupBy("batch_start").agg(F.count("*").alias("n_messages")).join(actions, "batch_start", "left").fillna(0, ["n_actions"]).withColumn(
+            counted = scored.select("batch_start", F.lit(1).alias("message"), F.lit(0).alias("action")).unionByName(
+                decisions.where("log_line is not null").select("batch_start", F.lit(0).alias("message"), F.lit(1).alias("action")))
+            counted.groupBy("batch_start").agg(F.sum("message").alias("n_messages"), F.sum("action").alias("n_actions")).withColumn(
                 "written_at", F.lit(dt.datetime.now(dt.timezone.utc))).write.mode("overwrite").parquet(outputs.epoch_folder("written", epoch_id))
         finally:
-            for table in (decisions, scored, classified):
-                table.unpersist()
+            classified.unpersist()
 
     return handle
 
