@@ -16,6 +16,7 @@ from chatsift.session import written
 HASH_SEED = 42
 TILE = 16_384
 BLOCK = 512
+MOST_TASKS = 10_000
 LANES = np.uint64(0x0101010101010101)
 
 
@@ -103,12 +104,14 @@ def fingerprint_links(fingerprints: DataFrame, radius: int, tile_rows: int = TIL
 
     Fingerprints are dealt into tiles by population count; a tile meets only tiles
     whose population count differs by at most the radius. A pair of tiles gives at
-    most one link per fingerprint, however many of its pairs are within the radius.
+    most one link per fingerprint, however many of its pairs are within the radius. Each pair
+    of tiles gets a task of its own, up to ``MOST_TASKS``; beyond that, tasks take several.
     """
     spark = fingerprints.sparkSession
     distinct = fingerprints.select("fingerprint").distinct().withColumn("ones", F.bit_count("fingerprint").cast("int"))
     counts = {r["ones"]: r["count"] for r in distinct.groupBy("ones").count().collect()}  # 65 rows at most
     tiles_of = [-(-counts.get(p, 0) // tile_rows) for p in range(65)]
+    pairs = sum(n * (n + 1) // 2 + n * sum(tiles_of[p + 1 : p + 1 + radius]) for p, n in enumerate(tiles_of))
     tiles = F.lit(tiles_of)
     numbered = distinct.withColumn("tile", F.pmod(F.xxhash64("fingerprint"), F.element_at(tiles, F.col("ones") + 1)).cast("int"))
 
@@ -137,7 +140,9 @@ def fingerprint_links(fingerprints: DataFrame, radius: int, tile_rows: int = TIL
         a, b = linked_in_tiles(sides[0], sides[-1], radius)
         return pd.DataFrame({"a": a.view(np.int64), "b": b.view(np.int64)})
 
-    return written(spark, keyed.groupBy("p", "i", "q", "j").applyInPandas(compare, "a long, b long"), "links")
+    # A number of tasks by name, as Spark would merge the pairs by their few bytes, not by the work they take.
+    dealt = keyed.repartition(max(1, min(pairs, MOST_TASKS)), "p", "i", "q", "j")
+    return written(spark, dealt.groupBy("p", "i", "q", "j").applyInPandas(compare, "a long, b long"), "links")
 
 
 def near_duplicate_groups(
