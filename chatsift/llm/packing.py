@@ -98,7 +98,7 @@ def tokenised(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
 
     def encode(batches):
         tokens, task, queued = word_tokens(tokenizer), TaskContext.get().partitionId(), {}
-        for batch in slices(batches, "text", 4 << 20):
+        for batch in slices(batches, "text", 1 << 20):
             ids, counts = tokens.encode(batch.column("text").to_pylist())
             ends = np.cumsum(counts)
             whole = np.insert(ids, ends, end_id).astype("<u4").tobytes()
