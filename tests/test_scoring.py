@@ -133,3 +133,20 @@ def test_one_word_idiom_and_unlisted_never(spark):
 def test_full_method_matches_token_loop_on_fixture_phrases():
     for text, pos, neg in PHRASES:
         assert brute_force.full_scores(text, LEXICON) == (pytest.approx(pos, abs=1e-6), pytest.approx(neg, abs=1e-6))
+
+
+def test_scoring_builds_no_row_of_neighbours_for_each_token(spark):
+    for method in ("basic", "full"):
+        plan = score_messages(_phrases(spark), LEXICON, "message", method)._jdf.queryExecution().optimizedPlan().toString()
+        assert "arrays_zip" not in plan, method
+
+
+def test_explained_valences_are_zero_but_for_the_words_that_count(spark):
+    # Made-up words, many enough to lie in all of the small maps, some beyond ASCII.
+    words = {f"w{i}é" if i % 3 == 0 else f"w{i}": (i % 80 - 40) / 10 for i in range(3000)}
+    text = " ".join(["the", *words, "end"])
+    df = spark.createDataFrame([(1, text), (2, "the end")], "id int, message string")
+    for method in ("basic", "full"):
+        rows = token_valences(df, ["id"], replace(LEXICON, valences=words), method=method).where("id = 1 or valence = 0").collect()
+        assert {r.token: r.valence for r in rows if r.id == 1} == pytest.approx({"the": 0.0, **words, "end": 0.0})
+        assert sorted((r.pos, r.token) for r in rows if r.id == 2) == [(0, "the"), (1, "end")]
