@@ -128,3 +128,9 @@ def test_every_record_is_blank_rejected_or_decoded(spark, odd):
     assert sum(by_state.values()) == total
     decoded_keys = decode.decode_json_messages(records).select("kafka_partition", "kafka_offset").distinct().count()
     assert decoded_keys == by_state["decoded"]
+
+
+def test_payloads_are_not_parsed_again_to_choose_records(spark):
+    records = _records(spark, [p for p, _ in CASES] + BLANK + REJECTED)
+    plan = decode.decode_json_messages(records)._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Filter" in line and "from_json" in line]
