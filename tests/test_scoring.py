@@ -141,6 +141,12 @@ def test_scoring_builds_no_row_of_neighbours_for_each_token(spark):
         assert "arrays_zip" not in plan, method
 
 
+def test_costly_steps_run_only_where_they_can_change_something(spark):
+    plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+    pieces = plan(_phrases(spark).select(tokenize(F.col("message"))))
+    assert "RLIKE" in pieces.upper() and pieces.upper().index("RLIKE") < pieces.index("trim(")  # punctuation is looked for before it is cut off
+
+
 def test_explained_valences_are_zero_but_for_the_words_that_count(spark):
     # Made-up words, many enough to lie in all of the small maps, some beyond ASCII.
     words = {f"w{i}é" if i % 3 == 0 else f"w{i}": (i % 80 - 40) / 10 for i in range(3000)}
