@@ -145,6 +145,8 @@ def test_costly_steps_run_only_where_they_can_change_something(spark):
     plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
     pieces = plan(_phrases(spark).select(tokenize(F.col("message"))))
     assert "RLIKE" in pieces.upper() and pieces.upper().index("RLIKE") < pieces.index("trim(")  # punctuation is looked for before it is cut off
+    context = plan(score_messages(_phrases(spark), LEXICON, "message", "full"))
+    assert "modifiers, CASE WHEN" in context  # no row of modifiers for words without any before them
 
 
 def test_explained_valences_are_zero_but_for_the_words_that_count(spark):
