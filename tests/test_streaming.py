@@ -101,6 +101,14 @@ def test_a_window_is_decided_whole_across_a_stop(spark, scratch_dir):
     assert sorted(r.value for r in spark.read.text(f"{outputs.root}/flag_log").collect()) == [line.format(1), line.format(2)]
 
 
+def test_few_messages_are_written_in_one_file(spark, scratch_dir):
+    src, outputs = f"{scratch_dir}/in", StreamOutputs(f"{scratch_dir}/out")
+    arrive(spark, src, [message(k, 1, BAD, str(k)) for k in range(200)] + [blank(1, 3600)])
+    stream(spark, src, LEXICON, outputs, f"{scratch_dir}/ckpt")
+    for table in ("decisions", "actions", "documents"):
+        assert len(list(Path(outputs.root).glob(f"{table}/epoch=*/part-*"))) == 1, table
+
+
 def test_results_are_what_the_sinks_hold(spark, scratch_dir):
     src, outputs, replayed = f"{scratch_dir}/in", StreamOutputs(f"{scratch_dir}/out"), ReplayOutputs(f"{scratch_dir}/replay")
     rows = [message(1, 1, BAD), message(2, 2, BAD, "2"), blank(1, 3600)]
