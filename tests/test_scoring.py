@@ -158,3 +158,8 @@ def test_explained_valences_are_zero_but_for_the_words_that_count(spark):
         rows = token_valences(df, ["id"], replace(LEXICON, valences=words), method=method).where("id = 1 or valence = 0").collect()
         assert {r.token: r.valence for r in rows if r.id == 1} == pytest.approx({"the": 0.0, **words, "end": 0.0})
         assert sorted((r.pos, r.token) for r in rows if r.id == 2) == [(0, "the"), (1, "end")]
+
+
+def test_basic_scoring_keeps_the_word_list_out_of_the_plan(spark):
+    plan = score_messages(_phrases(spark), LEXICON, "message", "basic")._jdf.queryExecution().optimizedPlan().toString()
+    assert not [word for word in LEXICON.valences if word in plan.split("LocalRelation")[0].split("LogicalRDD")[0]]
