@@ -2,6 +2,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from chatsift.functions import payload
 from chatsift.operators import decode
 from chatsift.schemas import MESSAGE_FIELDS
 from chatsift.sources.tables import read_feed
@@ -134,3 +135,13 @@ def test_payloads_are_not_parsed_again_to_choose_records(spark):
     records = _records(spark, [p for p, _ in CASES] + BLANK + REJECTED)
     plan = decode.decode_json_messages(records)._jdf.queryExecution().optimizedPlan().toString()
     assert not [line for line in plan.splitlines() if "Filter" in line and "from_json" in line]
+
+
+def test_fractions_are_looked_for_only_where_a_number_may_have_one(spark):
+    # Made-up payloads: the quick test must let through each number that the thorough one finds.
+    numbers = ["1.10", "-0.50", "1e5", "2E-3", "1.5e+7", " \t-7.0"]
+    rows = spark.createDataFrame([('{"userId":%s}' % n,) for n in numbers], "payload string")
+    text = F.col("payload")
+    assert rows.where(text.rlike(payload._FRACTION) & text.rlike(payload._MAYBE_FRACTION)).count() == len(numbers)
+    plan = rows.select(payload.parse_payload(text))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index(r"-?\d+[.eE]") < plan.index("(?:platform|")
