@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatsift.session import written
+
 BATCH_FOLDER = "batch_us"
 ROWS_PER_FILE = 1_000_000
 
@@ -18,14 +20,17 @@ def write_lines_by_batch(
     task writes a big batch alone; its rows are dealt by a hash of all columns of
     ``df``. The number of tasks is the session's, as adaptive execution would leave many small
     batches to one. Only the batches being written are replaced.
+    The lines are kept first, as counting a batch's rows would otherwise do all the work behind ``df`` once more.
     """
     if not batch_col:
         df.select(lines.alias("value")).write.mode("overwrite").text(path)
         return
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    files = df.groupBy(F.col(batch_col).alias("_batch")).agg(F.ceil(F.count("*") / rows_per_file).alias("_files"))
-    out = df.join(files, F.col(batch_col).eqNullSafe(F.col("_batch"))).select(
-        lines.alias("value"), F.unix_micros(batch_col).alias(BATCH_FOLDER), F.pmod(F.xxhash64(*df.columns), "_files").alias("_file"))
+    df = df.select(lines.alias("value"), F.col(batch_col).alias("_of"), F.xxhash64(*df.columns).alias("_hash"))
+    df = written(df.sparkSession, df, "lines")
+    files = df.groupBy(F.col("_of").alias("_batch")).agg(F.ceil(F.count("*") / rows_per_file).alias("_files"))
+    out = df.join(files, F.col("_of").eqNullSafe(F.col("_batch"))).select(
+        "value", F.unix_micros("_of").alias(BATCH_FOLDER), F.pmod("_hash", "_files").alias("_file"))
     (
         out.repartition(n, BATCH_FOLDER, "_file").drop("_file")
         .write.mode("overwrite")

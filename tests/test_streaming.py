@@ -270,6 +270,19 @@ def test_a_big_batch_is_written_as_several_files(spark, scratch_dir):
     assert {r.batch_start: r["count"] for r in lines} == {big: 900, small: 20}
 
 
+def test_writing_by_batch_works_rows_out_once(spark, scratch_dir):
+    worked_out = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            worked_out.add(batch.num_rows)
+            yield batch
+
+    rows = spark.createDataFrame([(START, f"line {i}") for i in range(50)], "batch_start timestamp, value string")
+    write_lines_by_batch(F.col("value"), rows.mapInArrow(count, rows.schema), "batch_start", f"{scratch_dir}/out")
+    assert read_lines(spark, f"{scratch_dir}/out").count() == worked_out.value == 50
+
+
 def test_batch_without_messages_writes_nothing(spark, scratch_dir):
     ts = dt.datetime(2026, 6, 1, 0, 0, 1)
     # Made-up records: blank payloads and one malformed payload, no message.
