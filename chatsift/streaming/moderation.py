@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chatsift.functions.encode import action_json_of_row, scored_json_of_row
+from chatsift.functions.payload import REJECTED
 from chatsift.functions.sentiment import Lexicon
 from chatsift.functions.timing import DEFAULT_BATCH_SECONDS
 from chatsift.operators.decode import classify_records, rejected_payloads
@@ -84,7 +85,9 @@ def moderation_handler(
         stamp = F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp")
         spark = batch.sparkSession
         # Written, not cached: cached records would stay in as many pieces as there are shuffle partitions, and so would every table made from them.
-        classified = written(spark, classify_records(as_feed_records(batch)), "classified")
+        # Only rejects still need their raw text.
+        raw = F.when(F.col("payload_state") == REJECTED, F.col("payload"))
+        classified = written(spark, classify_records(as_feed_records(batch)).withColumn("payload", raw), "classified")
         earlier = as_feed_records(batch.where("decided")).select(*RECORD_KEY) if "decided" in batch.columns else None
         new = lambda rows: rows if earlier is None else rows.join(earlier, RECORD_KEY, "left_anti").select(*rows.columns)
         rejects = new(rejected_payloads(classified))

@@ -14,13 +14,14 @@ from chatsift.jobs.lexicon_jobs import lexicon_for
 from chatsift.plans.replay import (
     LINE_SCHEMA, ReplayOutputs, replay_actions, replay_documents, replay_lines, replay_log, replay_rejected, run_replay,
 )
+from chatsift.session import written
 from chatsift.sinks.actions import read_actions, write_actions
 from chatsift.sinks.folders import read_lines, write_lines_by_batch
 from chatsift.sinks.search_index import read_documents, write_documents
 from chatsift.sinks.targets import Folder
 from chatsift.sources.stream import file_message_stream
 from chatsift.sources.tables import read_feed
-from chatsift.streaming import ban_watch, windows
+from chatsift.streaming import ban_watch, moderation, windows
 from chatsift.streaming.moderation import (
     StreamOutputs, decision_delays, moderation_handler, start_moderation_stream, stream_actions, stream_decisions, stream_documents,
 )
@@ -283,6 +284,22 @@ def test_writing_by_batch_works_rows_out_once(spark, scratch_dir):
     assert read_lines(spark, f"{scratch_dir}/out").count() == worked_out.value == 50
 
 
+def test_raw_text_is_kept_of_rejects_only(spark, scratch_dir, monkeypatch):
+    kept = {}
+
+    def noted(session, df, purpose):
+        kept[purpose] = written(session, df, purpose)
+        return kept[purpose]
+
+    monkeypatch.setattr(moderation, "written", noted)
+    rows = [message(1, 1, BAD), (0, 2, None, "made-up broken record", START)]
+    batch = spark.createDataFrame(rows, FEED).toDF("partition", "offset", "key", "value", "timestamp")
+    outputs = StreamOutputs(f"{scratch_dir}/out")
+    moderation_handler(LEXICON, outputs)(batch, 0)
+    assert {r.kafka_offset: r.payload for r in kept["classified"].collect()} == {1: None, 2: "made-up broken record"}
+    assert [r.rejected_payload for r in spark.read.parquet(f"{outputs.root}/rejected").collect()] == ["made-up broken record"]
+
+
 def test_batch_without_messages_writes_nothing(spark, scratch_dir):
     ts = dt.datetime(2026, 6, 1, 0, 0, 1)
     # Made-up records: blank payloads and one malformed payload, no message.
